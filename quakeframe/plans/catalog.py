@@ -12,6 +12,7 @@ from quakeframe.functions.timeparts import month_start
 from quakeframe.operators import quality, stats, tagging
 from quakeframe.operators.cleaning import in_magnitude
 from quakeframe.plans.common import boxes, current, table
+from quakeframe.plans.history import LEVEL_SQL
 from quakeframe.sources.catalog import distinct_versions
 
 _TAG_COLS = ["event_id", "datetime", "latitude", "longitude", "depth", "magnitude"]
@@ -142,3 +143,101 @@ def delivery_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(lag > 30 * day).alias("late_30d"),
         (F.max(lag) / 3.6e9).alias("max_lag_hours"),
     )
+
+
+# Reference SQL (DuckDB dialect) over catalog_events, country_boxes and landed_events views.
+
+CURRENT_SQL = """cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated DESC) AS rn FROM catalog_events
+  ) WHERE rn = 1 AND status <> 'deleted'
+)"""
+_NN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+IN_BOX_SQL = """(e.latitude BETWEEN b.sw_lat AND b.ne_lat AND (
+  (b.sw_lon <= b.ne_lon AND e.longitude BETWEEN b.sw_lon AND b.ne_lon)
+  OR (b.sw_lon > b.ne_lon AND (e.longitude >= b.sw_lon OR e.longitude <= b.ne_lon))))"""
+_IN_RANGE = "magnitude BETWEEN 3 AND 10 AND NOT isnan(magnitude)"
+
+CATALOG_AS_OF_SQL = CURRENT_SQL.replace("FROM catalog_events", "FROM catalog_events WHERE updated <= TIMESTAMP '2023-07-01 00:00:00'")
+CATALOG_AS_OF_SQL = f"WITH {CATALOG_AS_OF_SQL} SELECT * FROM cur"
+MAGNITUDE_LEVEL_SQL = (
+    f"WITH {CURRENT_SQL}, m AS (SELECT event_id, {_NN.format(c='magnitude')} AS magnitude FROM cur) "
+    f"SELECT event_id, magnitude, {LEVEL_SQL.format(m='magnitude')} AS level FROM m"
+)
+TAG_COUNTRY_SQL = (
+    f"WITH {CURRENT_SQL} SELECT e.event_id, b.country, e.datetime, e.latitude, e.longitude, "
+    f"{_NN.format(c='e.depth')} AS depth, {_NN.format(c='e.magnitude')} AS magnitude "
+    f"FROM cur e JOIN country_boxes b ON {IN_BOX_SQL}"
+)
+UNTAGGED_EVENTS_SQL = (
+    f"WITH {CURRENT_SQL} SELECT event_id, datetime, latitude, longitude, magnitude FROM cur e "
+    f"WHERE {_IN_RANGE} AND NOT EXISTS (SELECT 1 FROM country_boxes b WHERE {IN_BOX_SQL})"
+)
+OVERLAP_EVENTS_SQL = (
+    f"WITH {CURRENT_SQL}, t AS (SELECT e.event_id, b.country FROM cur e JOIN country_boxes b ON {IN_BOX_SQL} "
+    f"WHERE e.{_IN_RANGE}) SELECT event_id, list_sort(list(DISTINCT country)) AS countries, "
+    "CAST(count(DISTINCT country) AS INT) AS n_countries FROM t GROUP BY 1 HAVING count(DISTINCT country) >= 2"
+)
+SEARCH_EVENTS_SQL = (
+    f"WITH {CURRENT_SQL} SELECT * FROM cur WHERE datetime >= TIMESTAMP '2023-01-01' AND datetime < TIMESTAMP "
+    "'2024-01-01' AND magnitude BETWEEN 3 AND 10 AND NOT isnan(magnitude) AND latitude BETWEEN 33 AND 44.5 "
+    "AND longitude BETWEEN 135 AND 146"
+)
+LARGEST_EVENTS_SQL = (
+    f"WITH {CURRENT_SQL} SELECT CAST(row_number() OVER (ORDER BY magnitude DESC, event_id) AS INT) AS rank, "
+    "event_id, datetime, magnitude, location FROM cur WHERE magnitude IS NOT NULL AND NOT isnan(magnitude) "
+    "ORDER BY rank LIMIT 10"
+)
+MAGNITUDE_FREQUENCY_SQL = (
+    f"WITH {CURRENT_SQL}, b AS (SELECT CAST(floor(round(magnitude * 10, 6)) AS BIGINT) AS bin FROM cur "
+    "WHERE magnitude IS NOT NULL AND NOT isnan(magnitude)), c AS (SELECT bin, count(*) AS events FROM b GROUP BY 1) "
+    "SELECT bin / 10.0 AS bin_low, events, CAST(sum(events) OVER (ORDER BY bin DESC) AS BIGINT) AS cumulative FROM c"
+)
+DEPTH_MAGNITUDE_HISTOGRAM_SQL = (
+    f"WITH {CURRENT_SQL}, m AS (SELECT depth, {_NN.format(c='magnitude')} AS magnitude FROM cur "
+    "WHERE depth IS NOT NULL AND NOT isnan(depth)) SELECT CAST(10 * floor(depth / 10) AS INT) AS depth_bin_km, "
+    f"{LEVEL_SQL.format(m='magnitude')} AS level, count(*) AS events FROM m GROUP BY 1, 2"
+)
+_TAGGED_CUR = (
+    f"{CURRENT_SQL}, t AS (SELECT b.country, {_NN.format(c='e.magnitude')} AS magnitude, e.significance "
+    f"FROM cur e JOIN country_boxes b ON {IN_BOX_SQL})"
+)
+B_VALUE_BY_COUNTRY_SQL = (
+    f"WITH {_TAGGED_CUR} SELECT country, count(*) AS n, avg(magnitude) AS mean_mag, "
+    "log10(exp(1)) / (avg(magnitude) - 2.95) AS b_value FROM t WHERE magnitude >= 3.0 GROUP BY 1 HAVING count(*) >= 50"
+)
+SIGNIFICANCE_FIT_SQL = (
+    f"WITH {_TAGGED_CUR}, r AS (SELECT * FROM t WHERE magnitude IS NOT NULL AND significance IS NOT NULL) "
+    "SELECT country, count(*) AS n, CASE WHEN var_pop(magnitude) > 0 THEN covar_pop(significance, magnitude) / "
+    "var_pop(magnitude) END AS slope, avg(significance) - CASE WHEN var_pop(magnitude) > 0 THEN "
+    "covar_pop(significance, magnitude) / var_pop(magnitude) END * avg(magnitude) AS intercept, "
+    "CASE WHEN var_pop(magnitude) > 0 AND var_pop(significance) > 0 THEN pow(covar_pop(significance, magnitude), 2) "
+    "/ (var_pop(magnitude) * var_pop(significance)) END AS r2 FROM r GROUP BY 1 HAVING count(*) >= 3"
+)
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if c in ("latitude", "longitude", "depth", "magnitude") else "0")
+    + " AS nans FROM catalog_events"
+    for c in ["event_id", "datetime", "location", "latitude", "longitude", "depth", "magnitude", "significance",
+              "alert", "url", "eventtype", "net", "magtype", "status", "updated"]
+)
+DUPLICATE_CHECK_SQL = """
+WITH c AS (SELECT 'catalog_events' AS table_name, (SELECT count(*) FROM catalog_events) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM catalog_events)) AS distinct_rows
+UNION ALL SELECT 'landed_events', (SELECT count(*) FROM landed_events),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM landed_events)))
+SELECT table_name, rows, distinct_rows, rows - distinct_rows AS extra_copies FROM c"""
+REVISION_CONFLICTS_SQL = """
+WITH v AS (SELECT DISTINCT event_id, updated, CASE WHEN isnan(magnitude) THEN NULL ELSE magnitude END AS magnitude,
+  status FROM catalog_events),
+s AS (SELECT event_id, count(*) AS versions, min(updated) AS first_updated, max(updated) AS last_updated,
+  arg_min(magnitude, updated) AS a, arg_max(status, updated) AS st FROM v GROUP BY 1 HAVING count(*) >= 2)
+SELECT s.event_id, versions, first_updated, last_updated, f.magnitude AS mag_first, l.magnitude AS mag_last,
+  l.status = 'deleted' AS deleted
+FROM s JOIN v f ON f.event_id = s.event_id AND f.updated = s.first_updated
+JOIN v l ON l.event_id = s.event_id AND l.updated = s.last_updated"""
+DELIVERY_LAG_STATS_SQL = """
+WITH v AS (SELECT DISTINCT event_id, updated, datetime FROM catalog_events),
+l AS (SELECT CAST(date_trunc('month', datetime) AS DATE) AS month, epoch_us(updated) - epoch_us(datetime) AS lag FROM v)
+SELECT month, count(*) AS versions, count(*) FILTER (WHERE lag > 86400000000) AS late_1d,
+  count(*) FILTER (WHERE lag > 30 * 86400000000) AS late_30d, max(lag) / 3.6e9 AS max_lag_hours FROM l GROUP BY 1"""

@@ -16,6 +16,7 @@ from quakeframe.operators import stats, windows
 from quakeframe.operators.events import in_period, one_row_per_event
 from quakeframe.operators.rollups import rollup
 from quakeframe.plans.common import boxes, detail
+from quakeframe.plans.history import DETAIL_SQL as _D, ROLLUP_DAILY_SQL, ROLLUP_MONTHLY_SQL
 
 HISTORY_START, HISTORY_END = "1989-01-01", "2024-04-01"
 
@@ -164,3 +165,122 @@ def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     freq = monthly.agg(F.lit("events_occ").alias("x"), F.lit("avg_mag_month").alias("y"),
                        *stats.pair_fit("events_occ", "avg_mag_month"))
     return event_rows.unionByName(freq)
+
+
+# Reference SQL (DuckDB dialect) over landed_events and country_boxes views.
+
+_ONE_PER_EVENT = """ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY country, datetime NULLS FIRST,
+      location NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST, depth NULLS FIRST,
+      magnitude NULLS FIRST, significance NULLS FIRST, alert NULLS FIRST) AS rn
+    FROM {src}) WHERE rn = 1
+)"""
+_PERIOD = "date >= DATE '1989-01-01' AND date < DATE '2024-04-01'"
+
+
+def _headline(distinct: bool) -> str:
+    ev = "count(DISTINCT event_id)" if distinct else "count(event_id)"
+    parts = [f"{ev} AS events"]
+    for c, s in (("magnitude", "mag"), ("depth", "depth"), ("significance", "sig")):
+        parts.append(f"CAST(sum(CAST({c} AS DECIMAL(38,6))) AS DOUBLE) / nullif(count({c}), 0) AS avg_{s}")
+        parts += [f"min({c}) AS min_{s}", f"max({c}) AS max_{s}"]
+    return ", ".join(parts)
+
+
+PERIOD_SUMMARY_SQL = (
+    f"WITH {_D}, p AS (SELECT * FROM detail WHERE {_PERIOD}), {_ONE_PER_EVENT.format(src='p')} "
+    f"SELECT {_headline(False)} FROM ev"
+)
+COUNTRY_PERIOD_SUMMARY_SQL = f"WITH {_D} SELECT country, {_headline(True)} FROM detail WHERE {_PERIOD} GROUP BY 1"
+FREQUENCY_BY_LEVEL_SQL = f"WITH {_D} SELECT year(date) AS year, level, count(DISTINCT event_id) AS events FROM detail GROUP BY 1, 2"
+FREQUENCY_BY_COUNTRY_SQL = (
+    f"WITH {_D} SELECT country, year(date) AS year, count(DISTINCT event_id) AS events, count(*) AS rows "
+    "FROM detail GROUP BY 1, 2"
+)
+FREQUENCY_BY_PERIOD_SQL = (
+    f"WITH {_D} SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(DISTINCT event_id) AS events, "
+    "count(DISTINCT country) AS countries FROM detail GROUP BY 1"
+)
+HOUR_OF_DAY_COUNTS_SQL = (
+    f"WITH {_D}, {_ONE_PER_EVENT.format(src='detail')} SELECT hour(datetime) AS hour, count(*) AS events "
+    "FROM ev GROUP BY 1"
+)
+OCCURRENCE_HEATMAP_SQL = (
+    f"WITH {_D}, p AS (SELECT * FROM detail WHERE latitude IS NOT NULL AND longitude IS NOT NULL), "
+    f"{_ONE_PER_EVENT.format(src='p')} SELECT CAST(floor(latitude / 1.0) AS INT) AS cell_lat, "
+    "CAST(floor(longitude / 1.0) AS INT) AS cell_lon, count(*) AS events, max(magnitude) AS max_mag FROM ev GROUP BY 1, 2"
+)
+TOP_COUNTRIES_SQL = (
+    f"WITH {_D}, c AS (SELECT country, count(DISTINCT event_id) AS events FROM detail WHERE {_PERIOD} GROUP BY 1) "
+    "SELECT CAST(row_number() OVER (ORDER BY events DESC, country) AS INT) AS rank, country, events FROM c "
+    "ORDER BY rank LIMIT 10"
+)
+STRONGEST_PER_COUNTRY_MONTH_SQL = (
+    f"WITH {_D}, r AS (SELECT country, CAST(date_trunc('month', date) AS DATE) AS eq_month, event_id, magnitude, "
+    "datetime, row_number() OVER (PARTITION BY country, date_trunc('month', date) ORDER BY magnitude DESC, "
+    "event_id, datetime) AS rn FROM detail WHERE magnitude IS NOT NULL) "
+    "SELECT country, eq_month, event_id, magnitude, datetime FROM r WHERE rn = 1"
+)
+LEVEL_PIVOT_BY_COUNTRY_SQL = (
+    f"WITH {_D} SELECT country, "
+    + ", ".join(f"count(DISTINCT event_id) FILTER (WHERE level = '{lv}') AS {lv}" for lv in LEVELS)
+    + ", count(DISTINCT event_id) FILTER (WHERE level IS NULL) AS no_level FROM detail GROUP BY 1"
+)
+LONGEST_QUIET_GAP_SQL = (
+    f"WITH {_D}, d AS (SELECT DISTINCT country, date FROM detail), "
+    "g AS (SELECT country, lag(date) OVER (PARTITION BY country ORDER BY date) AS gap_start, date AS gap_end FROM d), "
+    "r AS (SELECT country, CAST(gap_end - gap_start AS INT) AS gap_days, gap_start, gap_end, "
+    "row_number() OVER (PARTITION BY country ORDER BY gap_end - gap_start DESC, gap_start) AS rn "
+    "FROM g WHERE gap_start IS NOT NULL) SELECT country, gap_days, gap_start, gap_end FROM r WHERE rn = 1"
+)
+COUNTRY_RANK_BY_MONTH_SQL = (
+    f"SELECT eq_month, country, events_occ, CAST(dense_rank() OVER (PARTITION BY eq_month ORDER BY events_occ DESC) "
+    f"AS INT) AS rank FROM ({ROLLUP_MONTHLY_SQL})"
+)
+MONTH_OVER_MONTH_CHANGE_SQL = (
+    f"WITH m AS ({ROLLUP_MONTHLY_SQL}) SELECT a.country, a.eq_month, a.events_occ, "
+    "coalesce(b.events_occ, 0) AS prev_events_occ, a.events_occ - coalesce(b.events_occ, 0) AS change "
+    "FROM m a LEFT JOIN m b ON a.country = b.country AND b.eq_month = CAST(a.eq_month - INTERVAL 1 MONTH AS DATE)"
+)
+ROLLING_30_DAY_COUNTS_SQL = (
+    f"WITH dly AS ({ROLLUP_DAILY_SQL}) SELECT a.country, a.date, a.events_occ, CAST(sum(b.events_occ) AS BIGINT) "
+    "AS events_30d FROM dly a JOIN dly b ON a.country = b.country AND b.date BETWEEN a.date - 29 AND a.date "
+    "GROUP BY 1, 2, 3"
+)
+RUNNING_TOTALS_MONTHLY_SQL = (
+    f"SELECT country, eq_month, events_occ, CAST(sum(events_occ) OVER (PARTITION BY country ORDER BY eq_month) "
+    f"AS BIGINT) AS cumulative FROM ({ROLLUP_MONTHLY_SQL})"
+)
+DENSE_MONTHLY_COUNTS_SQL = (
+    f"WITH {_D}, months AS (SELECT CAST(m AS DATE) AS eq_month FROM range(DATE '1989-01-01', DATE '2024-03-02', "
+    "INTERVAL 1 MONTH) t(m)), c AS (SELECT country, CAST(date_trunc('month', date) AS DATE) AS eq_month, "
+    "count(*) AS n FROM detail GROUP BY 1, 2) SELECT b.country, months.eq_month, coalesce(c.n, 0) AS events_occ "
+    "FROM country_boxes b CROSS JOIN months LEFT JOIN c ON c.country = b.country AND c.eq_month = months.eq_month"
+)
+MAGNITUDE_PERCENTILES_SQL = (
+    f"WITH {_D}, v AS (SELECT country, magnitude, count(*) OVER (PARTITION BY country) AS n, "
+    "row_number() OVER (PARTITION BY country ORDER BY magnitude) AS r FROM detail WHERE magnitude IS NOT NULL) "
+    "SELECT country, any_value(n) AS n, "
+    + ", ".join(f"min(magnitude) FILTER (WHERE r * 100 >= n * {x}) AS p{x}" for x in (50, 90, 99))
+    + " FROM v GROUP BY 1"
+)
+_PAIRS = [("magnitude", "depth"), ("magnitude", "significance"), ("depth", "significance")]
+
+
+def _fit_sql(x: str, y: str, src: str) -> str:
+    f = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
+    vx, vy, cxy = f"var_pop({x}) {f}", f"var_pop({y}) {f}", f"covar_pop({y}, {x}) {f}"
+    return (
+        f"SELECT '{x}' AS x, '{y}' AS y, count(*) {f} AS n, "
+        f"CASE WHEN count(*) {f} >= 2 AND {vx} > 0 AND {vy} > 0 THEN {cxy} / sqrt({vx} * {vy}) END AS correlation, "
+        f"CASE WHEN {vx} > 0 THEN {cxy} / {vx} END AS slope, "
+        f"avg({y}) {f} - CASE WHEN {vx} > 0 THEN {cxy} / {vx} END * avg({x}) {f} AS intercept FROM {src}"
+    )
+
+
+FEATURE_CORRELATIONS_SQL = (
+    f"WITH {_D}, {_ONE_PER_EVENT.format(src='detail')}, m AS ({ROLLUP_MONTHLY_SQL}) "
+    + " UNION ALL ".join(_fit_sql(x, y, "ev") for x, y in _PAIRS)
+    + " UNION ALL " + _fit_sql("events_occ", "avg_mag_month", "m")
+)
