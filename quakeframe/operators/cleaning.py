@@ -18,9 +18,13 @@ from quakeframe.schemas import CLEAN_COLUMNS
 _DOUBLES = ["latitude", "longitude", "depth", "magnitude"]
 
 
-def clean_columns(tagged: DataFrame) -> DataFrame:
-    """The 13 clean columns of each tagged row, without deduplication."""
+def clean_columns(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 13 clean columns of each tagged row, without deduplication.
+
+    ``keep`` names extra leading columns (such as a run id) carried through unchanged.
+    """
     base = tagged.select(
+        *[F.col(k) for k in keep],
         F.col("event_id").cast("string"),
         F.col("datetime").cast("timestamp_ntz"),
         F.col("location").cast("string"),
@@ -33,7 +37,7 @@ def clean_columns(tagged: DataFrame) -> DataFrame:
         "date": F.to_date("datetime"),
         "timestamp": time_of_day("datetime"),
         "level": magnitude_level("magnitude"),
-    }).select(*CLEAN_COLUMNS)
+    }).select(*keep, *CLEAN_COLUMNS)
 
 
 def clean(tagged: DataFrame) -> DataFrame:
