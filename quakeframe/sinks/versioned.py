@@ -1,0 +1,53 @@
+"""Versioned tables: each write lands in a new folder and then becomes current.
+
+A reader always sees the last committed version, so a job that fails half-way
+leaves the previous version readable. The list of committed versions is an
+append-only log of one-row files under ``_versions``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+_VERSIONS = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("seq", T.LongType()),
+])
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest committed version, or None before the first commit."""
+    try:
+        rows = spark.read.schema(_VERSIONS).parquet(f"{root}/_versions").orderBy("seq", ascending=False).limit(1)
+        found = rows.collect()
+    except AnalysisException:
+        return None
+    return f"{root}/{found[0]['version']}" if found else None
+
+
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and commit it."""
+    spark = df.sparkSession
+    version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/{version}")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    seq = int(now.timestamp() * 1_000_000)
+    spark.createDataFrame([(version, now, seq)], _VERSIONS).coalesce(1).write.mode("append").parquet(
+        f"{root}/_versions")
+    return f"{root}/{version}"
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    path = current_version(spark, root)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
