@@ -1,0 +1,29 @@
+"""Keyed upserts of catalog deliveries into a table of current events.
+
+A delivered row replaces the stored row of its ``event_id`` only when its
+``updated`` is greater; older, equal or repeated deliveries change nothing.
+Retractions stay in the stored table as tombstones, so an older delivery that
+arrives later cannot bring a retracted event back; readers drop them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quakeframe.schemas import CATALOG_COLUMNS
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows merged with a batch, one row per event_id (stored wins ties)."""
+    rest = [c for c in CATALOG_COLUMNS if c not in ("event_id", "updated")]
+    both = stored.select(*CATALOG_COLUMNS, F.lit(1).alias("_stored")).unionByName(
+        batch.select(*CATALOG_COLUMNS, F.lit(0).alias("_stored")))
+    newest = F.max(F.struct("updated", "_stored", *rest)).alias("_v")
+    return both.groupBy("event_id").agg(newest).select(
+        "event_id", *[F.col(f"_v.{c}").alias(c) for c in ["updated"] + rest]).select(*CATALOG_COLUMNS)
+
+
+def live_events(stored: DataFrame) -> DataFrame:
+    """Stored events without tombstones."""
+    return stored.filter(F.col("status") != "deleted")

@@ -18,6 +18,7 @@ _VERSIONS = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("tag", T.StringType()),
 ])
 
 
@@ -31,8 +32,17 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{found[0]['version']}" if found else None
 
 
-def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and commit it."""
+def committed_tags(spark: SparkSession, root: str) -> set[str]:
+    """Tags recorded with committed versions (for example the batches already applied)."""
+    try:
+        rows = spark.read.schema(_VERSIONS).parquet(f"{root}/_versions").select("tag").distinct().collect()
+    except AnalysisException:
+        return set()
+    return {r["tag"] for r in rows if r["tag"] is not None}
+
+
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), tag: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and commit it, with an optional tag."""
     spark = df.sparkSession
     version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("error")
@@ -41,7 +51,7 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     writer.parquet(f"{root}/{version}")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     seq = int(now.timestamp() * 1_000_000)
-    spark.createDataFrame([(version, now, seq)], _VERSIONS).coalesce(1).write.mode("append").parquet(
+    spark.createDataFrame([(version, now, seq, tag)], _VERSIONS).coalesce(1).write.mode("append").parquet(
         f"{root}/_versions")
     return f"{root}/{version}"
 
