@@ -98,5 +98,9 @@ def rollup(detail: DataFrame, grain: str) -> DataFrame:
 
 
 def cluster_by_country(df: DataFrame) -> DataFrame:
-    """Store each country's rows together; no global or time order is implied."""
-    return df.repartition("country").sortWithinPartitions("country")
+    """Store each country's rows together; no global or time order is implied.
+
+    ``rebalance`` hash-partitions by country but lets adaptive execution split
+    a hot country over several tasks (and files) instead of one.
+    """
+    return df.hint("rebalance", "country").sortWithinPartitions("country")

@@ -25,13 +25,13 @@ def catalog_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2023-07-01
 
 def magnitude_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current event with its magnitude band."""
-    cur = current(spark, tables_dir)
+    cur = current(spark, tables_dir, columns=["event_id", "magnitude"])
     m = nan_to_null("magnitude")
     return cur.select("event_id", m.alias("magnitude"), level_of(m).alias("level"))
 
 
 def _tagged_current(spark, tables_dir, extra: list[str] | None = None) -> DataFrame:
-    cur = current(spark, tables_dir).select(*_TAG_COLS, *(extra or []))
+    cur = current(spark, tables_dir, columns=_TAG_COLS + (extra or []))
     tagged = tagging.tag_country(cur, boxes(spark, tables_dir))
     return tagged.withColumns({"depth": nan_to_null("depth"), "magnitude": nan_to_null("magnitude")})
 
@@ -44,14 +44,15 @@ def tag_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def untagged_events(spark: SparkSession, tables_dir: str, lo: float = 3.0, hi: float = 10.0) -> DataFrame:
     """Current events in the loaded magnitude range that lie in no box."""
-    cur = in_magnitude(current(spark, tables_dir), lo, hi)
+    cols = ["event_id", "datetime", "latitude", "longitude", "magnitude"]
+    cur = in_magnitude(current(spark, tables_dir, columns=cols), lo, hi)
     return tagging.untagged(cur, boxes(spark, tables_dir)).select(
         "event_id", "datetime", "latitude", "longitude", "magnitude")
 
 
 def overlap_events(spark: SparkSession, tables_dir: str, lo: float = 3.0, hi: float = 10.0) -> DataFrame:
     """Events in the loaded range counted under several countries."""
-    cur = in_magnitude(current(spark, tables_dir), lo, hi).select(*_TAG_COLS)
+    cur = in_magnitude(current(spark, tables_dir, columns=_TAG_COLS), lo, hi)
     return tagging.overlap_events(tagging.tag_country(cur, boxes(spark, tables_dir)))
 
 
@@ -72,7 +73,8 @@ def search_events(
 
 def largest_events(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k strongest current events worldwide (ties by event_id)."""
-    cur = current(spark, tables_dir).filter(nan_to_null("magnitude").isNotNull())
+    cols = ["event_id", "datetime", "magnitude", "location"]
+    cur = current(spark, tables_dir, columns=cols).filter(nan_to_null("magnitude").isNotNull())
     top = cur.orderBy(F.col("magnitude").desc(), F.col("event_id").asc()).limit(k)
     w = Window.orderBy(F.col("magnitude").desc(), F.col("event_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "event_id", "datetime", "magnitude",
@@ -81,12 +83,13 @@ def largest_events(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 def magnitude_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Magnitude-frequency distribution in 0.1 bins with counts at or above each bin."""
-    return stats.magnitude_bins(current(spark, tables_dir))
+    return stats.magnitude_bins(current(spark, tables_dir, columns=["event_id", "magnitude"]))
 
 
 def depth_magnitude_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current events per 10 km depth band and magnitude level."""
-    cur = current(spark, tables_dir).filter(nan_to_null("depth").isNotNull())
+    cur = current(spark, tables_dir, columns=["event_id", "depth", "magnitude"]).filter(
+        nan_to_null("depth").isNotNull())
     return cur.groupBy(
         (F.floor(F.col("depth") / 10) * 10).cast("int").alias("depth_bin_km"),
         level_of("magnitude").alias("level"),

@@ -20,9 +20,9 @@ def detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_detail(table(spark, tables_dir, "landed_events"))
 
 
-def current(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The current catalog (newest version per event, retractions removed)."""
-    return current_catalog(table(spark, tables_dir, "catalog_events"), as_of)
+def current(spark: SparkSession, tables_dir: str, as_of=None, columns: list[str] | None = None) -> DataFrame:
+    """The current catalog (newest version per event, retractions removed), limited to ``columns``."""
+    return current_catalog(table(spark, tables_dir, "catalog_events"), as_of, columns)
 
 
 def boxes(spark: SparkSession, tables_dir: str) -> DataFrame:

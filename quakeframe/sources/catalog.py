@@ -32,11 +32,19 @@ def latest_versions(catalog: DataFrame, key: str = "event_id", order: str = "upd
     )
 
 
-def current_catalog(catalog: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
-    """The catalog's current events, optionally as they stood at ``as_of``."""
+def current_catalog(catalog: DataFrame, as_of: datetime | str | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
+    """The catalog's current events, optionally as they stood at ``as_of``.
+
+    ``columns`` limits the output (and so the scan) to what the caller needs;
+    the newest-version struct would otherwise keep every column alive.
+    """
     if as_of is not None:
         catalog = catalog.filter(F.col("updated") <= F.lit(as_of).cast("timestamp_ntz"))
-    return latest_versions(catalog).filter(F.col("status") != "deleted").select(*CATALOG_COLUMNS)
+    wanted = CATALOG_COLUMNS if columns is None else [
+        c for c in CATALOG_COLUMNS if c in set(columns) | {"event_id", "updated", "status"}]
+    out = columns or CATALOG_COLUMNS
+    return latest_versions(catalog.select(*wanted)).filter(F.col("status") != "deleted").select(*out)
 
 
 def distinct_versions(catalog: DataFrame) -> DataFrame:
