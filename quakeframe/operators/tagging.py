@@ -153,3 +153,18 @@ def overlapping_boxes(boxes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> D
         lambda x: F.exists(_lon_intervals("bb"), lambda y: (x["lo"] <= y["hi"]) & (y["lo"] <= x["hi"])),
     )
     return pairs.filter(lat_ok & lon_ok).select("country_a", "country_b")
+
+
+def tag_country_range(events: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude",
+                      broadcast_limit: int = BROADCAST_CELL_LIMIT) -> DataFrame:
+    """The same tagging as a plain range join against the (counted, broadcast) boxes.
+
+    Spark plans it as a broadcast nested-loop join, costing events x boxes
+    comparisons; :func:`tag_country` is the grid equi-join used by the jobs.
+    """
+    b, small = _sized_lookup(boxes.withColumnRenamed("country", "_box"), broadcast_limit)
+    if not small:
+        raise ValueError("too many boxes for a range join; use tag_country")
+    cols = [c for c in events.columns if c != "country"]
+    cond = in_box(events[lat], events[lon], b["sw_lat"], b["sw_lon"], b["ne_lat"], b["ne_lon"])
+    return events.join(b, cond, "inner").select(*[events[c] for c in cols], F.col("_box").alias("country"))
