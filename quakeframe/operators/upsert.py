@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 from quakeframe.schemas import CATALOG_COLUMNS
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows merged with a batch, one row per event_id (stored wins ties)."""
+def merge_batch(stored: DataFrame, batch: DataFrame, bucket: str | None = None) -> DataFrame:
+    """Stored rows merged with a batch, one row per event_id (stored wins ties).
+
+    With ``bucket`` (a column derived from event_id on both sides) the rows are
+    shuffled once by bucket and merged within it, so every task ends up holding
+    whole buckets, ready to be written one file per bucket.
+    """
     rest = [c for c in CATALOG_COLUMNS if c not in ("event_id", "updated")]
-    both = stored.select(*CATALOG_COLUMNS, F.lit(1).alias("_stored")).unionByName(
-        batch.select(*CATALOG_COLUMNS, F.lit(0).alias("_stored")))
+    keep = [bucket] if bucket else []
+    both = stored.select(*keep, *CATALOG_COLUMNS, F.lit(1).alias("_stored")).unionByName(
+        batch.select(*keep, *CATALOG_COLUMNS, F.lit(0).alias("_stored")))
+    if bucket:
+        both = both.repartition(bucket)
     newest = F.max(F.struct("updated", "_stored", *rest)).alias("_v")
-    return both.groupBy("event_id").agg(newest).select(
-        "event_id", *[F.col(f"_v.{c}").alias(c) for c in ["updated"] + rest]).select(*CATALOG_COLUMNS)
+    return both.groupBy(*keep, "event_id").agg(newest).select(
+        *keep, "event_id", *[F.col(f"_v.{c}").alias(c) for c in ["updated"] + rest]).select(*keep, *CATALOG_COLUMNS)
 
 
 def live_events(stored: DataFrame) -> DataFrame:

@@ -10,13 +10,36 @@ from quakeframe.plans.catalog import CURRENT_SQL
 from quakeframe.plans.common import table
 from quakeframe.schemas import CATALOG_EVENTS
 from quakeframe.session import new_run_dir
-from quakeframe.sinks.versioned import committed_tags, read_current, write_version
+from quakeframe.sinks.versioned import (
+    BUCKET, bucket_of, committed_tags, read_buckets, touched_buckets, write_buckets,
+)
 
 
-def apply_batch(spark: SparkSession, state_root: str, batch: DataFrame, tag: str | None = None) -> str:
-    """Merge one batch into the stored table and commit the result as a new version."""
-    stored = read_current(spark, state_root, CATALOG_EVENTS)
-    return write_version(merge_batch(stored, batch), state_root, tag=tag)
+N_BUCKETS = 16
+
+
+def apply_batch(spark: SparkSession, state_root: str, batch: DataFrame, tag: str | None = None,
+                n_buckets: int = N_BUCKETS, every_bucket: bool = False) -> str:
+    """Merge one batch into the stored table; only the buckets the batch touches are rewritten.
+
+    The stored table is hash-bucketed by event_id. The touched buckets are read,
+    merged with the batch and committed together as a new version, so a failed
+    batch leaves the previous version of every bucket current. A large batch
+    that touches every bucket anyway can say so with ``every_bucket`` and skip
+    looking them up.
+    """
+    keyed = batch.withColumn(BUCKET, bucket_of("event_id", n_buckets))
+    buckets = list(range(n_buckets)) if every_bucket else touched_buckets(keyed)
+    if not buckets:
+        return ""
+    stored = read_buckets(spark, state_root, CATALOG_EVENTS, buckets).withColumn(
+        BUCKET, bucket_of("event_id", n_buckets))
+    return write_buckets(merge_batch(stored, keyed, bucket=BUCKET), state_root, buckets, n_buckets, tag)
+
+
+def current_events(spark: SparkSession, state_root: str) -> DataFrame:
+    """The stored table of current events, retractions removed."""
+    return live_events(read_buckets(spark, state_root, CATALOG_EVENTS))
 
 
 def merge_revisions(spark: SparkSession, tables_dir: str, state_root: str | None = None,
@@ -34,8 +57,9 @@ def merge_revisions(spark: SparkSession, tables_dir: str, state_root: str | None
     done = committed_tags(spark, state_root)
     for key in keys:
         if key not in done:
-            apply_batch(spark, state_root, feed.filter(F.col("_batch") == key).drop("_batch"), tag=key)
-    return live_events(read_current(spark, state_root, CATALOG_EVENTS))
+            batch = feed.filter(F.col("_batch") == key).drop("_batch")
+            apply_batch(spark, state_root, batch, tag=key, every_bucket=True)
+    return current_events(spark, state_root)
 
 
 # Reference SQL (DuckDB dialect): the merged table equals the current catalog.

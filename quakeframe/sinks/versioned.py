@@ -1,58 +1,86 @@
 """Versioned tables: each write lands in a new folder and then becomes current.
 
-A reader always sees the last committed version, so a job that fails half-way
-leaves the previous version readable. The list of committed versions is an
-append-only log of one-row files under ``_versions``.
+A version is committed by creating an empty marker file under ``_versions``
+whose name carries a sequence number, the version folder and an optional tag
+(for example the batch it applied). Markers are created only after the data is
+written, so a job that fails half-way leaves the previous version current, and
+the commit itself needs no Spark job: the file system's listing is the log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-_VERSIONS = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("tag", T.StringType()),
-])
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def _all_commits(spark: SparkSession, root: str) -> list[tuple[int, str, str | None, str]]:
+    fs, p = _fs(spark, f"{root}/_versions")
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.endswith(".commit"):
+            continue
+        seq, version, tag, *mask = name[: -len(".commit")].split("__")
+        out.append((int(seq), version, unquote(tag) if tag else None, mask[0] if mask else ""))
+    return sorted(out)
+
+
+def _commits(spark: SparkSession, root: str) -> list[tuple[int, str, str | None]]:
+    return [(seq, version, tag) for seq, version, tag, _ in _all_commits(spark, root)]
+
+
+def _commit(spark: SparkSession, root: str, version: str, tag: str | None, mask: str = "") -> None:
+    seq = time.time_ns()
+    last = _all_commits(spark, root)
+    if last and last[-1][0] >= seq:
+        seq = last[-1][0] + 1
+    suffix = f"__{mask}" if mask else ""
+    fs, p = _fs(spark, f"{root}/_versions/{seq:020d}__{version}__{quote(tag or '', safe='')}{suffix}.commit")
+    fs.create(p, False).close()
+
+
+def _new_version() -> str:
+    return f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest committed version, or None before the first commit."""
-    try:
-        rows = spark.read.schema(_VERSIONS).parquet(f"{root}/_versions").orderBy("seq", ascending=False).limit(1)
-        found = rows.collect()
-    except AnalysisException:
-        return None
-    return f"{root}/{found[0]['version']}" if found else None
+    commits = _commits(spark, root)
+    return f"{root}/{commits[-1][1]}" if commits else None
 
 
 def committed_tags(spark: SparkSession, root: str) -> set[str]:
     """Tags recorded with committed versions (for example the batches already applied)."""
-    try:
-        rows = spark.read.schema(_VERSIONS).parquet(f"{root}/_versions").select("tag").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r["tag"] for r in rows if r["tag"] is not None}
+    return {tag for _, _, tag in _commits(spark, root) if tag is not None}
 
 
 def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), tag: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it, with an optional tag."""
     spark = df.sparkSession
-    version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{version}")
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    seq = int(now.timestamp() * 1_000_000)
-    spark.createDataFrame([(version, now, seq, tag)], _VERSIONS).coalesce(1).write.mode("append").parquet(
-        f"{root}/_versions")
+    _commit(spark, root, version, tag)
     return f"{root}/{version}"
 
 
@@ -61,3 +89,67 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+# Bucketed tables: rows are hash-bucketed by a key, and a version may hold only
+# some buckets. Its commit marker carries a hex bit mask of those buckets; the
+# current table is, per bucket, the latest version that holds it. An upsert
+# then reads and rewrites only the buckets a batch touches.
+MAX_BUCKETS = 256
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, n_buckets: int):
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+
+
+def _mask(buckets: list[int], n_buckets: int) -> str:
+    bits = 0
+    for b in buckets:
+        bits |= 1 << b
+    return f"{bits:0{(n_buckets + 3) // 4}x}"
+
+
+def _current_bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    paths: dict[int, str] = {}
+    for _, version, _, mask in _all_commits(spark, root):
+        if not mask:
+            continue
+        bits = int(mask, 16)
+        for b in range(len(mask) * 4):
+            if bits >> b & 1:
+                paths[b] = f"{root}/{version}/{BUCKET}={b}"
+    return paths
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """The buckets present in ``df`` (at most the number of buckets, never rows)."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, root: str, schema: T.StructType, buckets: list[int] | None = None):
+    """The current rows of the given buckets (all buckets when ``buckets`` is None)."""
+    current = _current_bucket_paths(spark, root)
+    wanted = [current[b] for b in (sorted(current) if buckets is None else buckets) if b in current]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*wanted)
+
+
+def write_buckets(df: DataFrame, root: str, buckets: list[int], n_buckets: int, tag: str | None = None) -> str:
+    """Write the rows of ``buckets`` (column ``_bucket``) as a new version and commit it.
+
+    ``df`` should already be partitioned by bucket so each bucket is written as few files.
+    """
+    if n_buckets > MAX_BUCKETS:
+        raise ValueError(f"at most {MAX_BUCKETS} buckets")
+    version = _new_version()
+    df.write.mode("error").partitionBy(BUCKET).parquet(f"{root}/{version}")
+    _commit(df.sparkSession, root, version, tag, _mask(buckets, n_buckets))
+    return f"{root}/{version}"
+
+
+def committed_bucket_tags(spark: SparkSession, root: str) -> set[str]:
+    return {tag for _, _, tag, _ in _all_commits(spark, root) if tag is not None}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quakeframe.functions.levels import magnitude_level
 from quakeframe.functions.parsing import (
-    DATETIME_PATTERN, parse_datetime, parse_decimal, parse_integral, placeholder_to_null,
+    parse_datetime, parse_decimal, parse_integral, placeholder_to_null,
 )
 from quakeframe.functions.timeparts import month_text, time_of_day, year_text
 from quakeframe.schemas import CLEAN_COLUMNS, DETAIL_COLUMNS, LANDED_COLUMNS
@@ -90,4 +90,4 @@ def quarantine(landed: DataFrame) -> DataFrame:
     return landed.select(*LANDED_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-__all__ = ["DATETIME_PATTERN", "event_detail", "quarantine", "typed_rows", "with_year_month"]
+__all__ = ["event_detail", "quarantine", "typed_rows", "with_year_month"]
