@@ -148,6 +148,22 @@ def delivery_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def completeness_magnitude(spark: SparkSession, tables_dir: str, min_rows: int = 50) -> DataFrame:
+    """Magnitude of completeness per country by maximum curvature.
+
+    Over the tagged current events, magnitudes are binned to 0.1 and Mc is the
+    bin holding the most events (the lowest such bin on ties); countries with
+    fewer than ``min_rows`` events with a magnitude are left out.
+    """
+    tagged = _tagged_current(spark, tables_dir).filter(F.col("magnitude").isNotNull())
+    binned = tagged.select("country", F.floor(F.round(F.col("magnitude") * 10, 6)).cast("bigint").alias("bin"))
+    counts = binned.groupBy("country", "bin").agg(F.count("*").alias("k"))
+    best = F.max(F.struct(F.col("k"), (-F.col("bin")).alias("nb")))
+    per = counts.groupBy("country").agg(F.sum("k").alias("n"), best.alias("_b"))
+    return per.filter(F.col("n") >= min_rows).select(
+        "country", "n", (-F.col("_b.nb") / 10.0).alias("mc"), F.col("_b.k").alias("events_at_mc"))
+
 # Reference SQL (DuckDB dialect) over catalog_events, country_boxes and landed_events views.
 
 CURRENT_SQL = """cur AS (
@@ -244,3 +260,11 @@ WITH v AS (SELECT DISTINCT event_id, updated, datetime FROM catalog_events),
 l AS (SELECT CAST(date_trunc('month', datetime) AS DATE) AS month, epoch_us(updated) - epoch_us(datetime) AS lag FROM v)
 SELECT month, count(*) AS versions, count(*) FILTER (WHERE lag > 86400000000) AS late_1d,
   count(*) FILTER (WHERE lag > 30 * 86400000000) AS late_30d, max(lag) / 3.6e9 AS max_lag_hours FROM l GROUP BY 1"""
+
+COMPLETENESS_MAGNITUDE_SQL = (
+    f"WITH {_TAGGED_CUR}, b AS (SELECT country, CAST(floor(round(magnitude * 10, 6)) AS BIGINT) AS bin FROM t "
+    "WHERE magnitude IS NOT NULL), c AS (SELECT country, bin, count(*) AS k FROM b GROUP BY 1, 2), "
+    "r AS (SELECT country, bin, k, sum(k) OVER (PARTITION BY country) AS n, row_number() OVER (PARTITION BY "
+    "country ORDER BY k DESC, bin) AS rn FROM c) SELECT country, CAST(n AS BIGINT) AS n, bin / 10.0 AS mc, "
+    "k AS events_at_mc FROM r WHERE rn = 1 AND n >= 50"
+)

@@ -167,6 +167,19 @@ def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_rows.unionByName(freq)
 
 
+
+def energy_release_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Radiated seismic energy per country and month, and the single-event magnitude it equals.
+
+    Energy per event follows the Gutenberg-Richter energy relation
+    log10 E = 1.5 M + 4.8 (E in joules); rows without a magnitude are skipped.
+    """
+    d = detail(spark, tables_dir).filter(F.col("magnitude").isNotNull())
+    energy = F.pow(F.lit(10.0), F.col("magnitude") * 1.5 + 4.8)
+    out = d.groupBy("country", month_start("date").alias("eq_month")).agg(
+        F.count("*").alias("events_occ"), F.sum(energy).alias("energy_j"))
+    return out.withColumn("equivalent_mag", (F.log10("energy_j") - 4.8) / 1.5)
+
 # Reference SQL (DuckDB dialect) over landed_events and country_boxes views.
 
 _ONE_PER_EVENT = """ev AS (
@@ -284,3 +297,9 @@ FEATURE_CORRELATIONS_SQL = (
     + " UNION ALL ".join(_fit_sql(x, y, "ev") for x, y in _PAIRS)
     + " UNION ALL " + _fit_sql("events_occ", "avg_mag_month", "m")
 )
+
+ENERGY_RELEASE_BY_COUNTRY_MONTH_SQL = (
+    f"WITH {_D} SELECT country, CAST(date_trunc('month', date) AS DATE) AS eq_month, count(*) AS events_occ, "
+    "sum(pow(10.0, 1.5 * magnitude + 4.8)) AS energy_j, (log10(sum(pow(10.0, 1.5 * magnitude + 4.8))) - 4.8) / 1.5 "
+    "AS equivalent_mag FROM detail WHERE magnitude IS NOT NULL GROUP BY 1, 2"
+)

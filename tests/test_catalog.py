@@ -8,7 +8,7 @@ from tests.compare import assert_same
 NAMES = [
     "catalog_as_of", "magnitude_level", "tag_country", "untagged_events", "overlap_events", "search_events",
     "largest_events", "magnitude_frequency", "depth_magnitude_histogram", "b_value_by_country",
-    "significance_fit", "null_profile", "duplicate_check", "revision_conflicts", "delivery_lag_stats",
+    "significance_fit", "completeness_magnitude", "null_profile", "duplicate_check", "revision_conflicts", "delivery_lag_stats",
 ]
 
 

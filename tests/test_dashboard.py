@@ -10,7 +10,7 @@ NAMES = [
     "frequency_by_period", "hour_of_day_counts", "occurrence_heatmap", "top_countries",
     "strongest_per_country_month", "level_pivot_by_country", "longest_quiet_gap", "country_rank_by_month",
     "month_over_month_change", "rolling_30_day_counts", "running_totals_monthly", "dense_monthly_counts",
-    "magnitude_percentiles", "feature_correlations",
+    "magnitude_percentiles", "feature_correlations", "energy_release_by_country_month",
 ]
 
 
