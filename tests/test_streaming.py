@@ -65,7 +65,10 @@ def test_late_rows_are_those_behind_the_watermark(spark, sf01, tmp_path):
     late = _two_phase(tmp_path, sf01, "catalog_events", "datetime",
                       lambda src: jobs.stream_late_rows(spark, sf01, out_root=out, source_dir=src, file_glob=None))
     rows = late.collect()
+    # Files ordered by event time carry versions published long after: some rows must fall behind.
+    assert rows
     assert all(r["updated"] < r["watermark"] for r in rows)
+    assert min(r["batch_id"] for r in rows) >= 1
     assert len({(r["event_id"], r["updated"], r["batch_id"]) for r in rows}) <= len(rows)
 
 
