@@ -78,3 +78,11 @@ def test_merge_revisions_equals_current_catalog_and_resumes(spark, sf01, duck01,
     again = revisions.merge_revisions(spark, sf01, state_root=state, batch_format="yyyy")
     assert first.count() == again.count()
     assert_same(again, duck01, revisions.MERGE_REVISIONS_SQL)
+
+
+def test_dedup_keeps_every_row_when_deliveries_arrive_out_of_order(spark, sf01, duck01, tmp_path):
+    # Files ordered by event time: many versions are published long after and fall behind the watermark.
+    out = str(tmp_path / "out")
+    result = _two_phase(tmp_path, sf01, "catalog_events", "datetime",
+                        lambda src: jobs.stream_dedup(spark, sf01, out_root=out, source_dir=src, file_glob=None))
+    assert_same(result, duck01, jobs.STREAM_DEDUP_SQL)
