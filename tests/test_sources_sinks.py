@@ -87,7 +87,9 @@ def test_fetch_runs_on_executors_and_isolates_failures(spark, sf01):
     assert sorted(r["country"] for r in flat.collect()) == [names[2], names[2]]
 
 
-def test_jdbc_warehouse_round_trip(spark, sf01):
+def test_jdbc_warehouse_round_trip(spark, sf01, tmp_path):
+    # Embedded, in-memory Derby: no server and no port; its log goes to the test's folder.
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     monthly = history.rollup_monthly(spark, sf01)
     url = "jdbc:derby:memory:quakes;create=true"
     write_jdbc(monthly, url, "eq_monthly", driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
