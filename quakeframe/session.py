@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -55,3 +55,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and read it back.
+
+    This cuts lineage like a checkpoint, computes the rows once, and lets Spark plan
+    later joins with the table's real size.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
