@@ -1,13 +1,14 @@
 """Near-duplicate texts by SimHash fingerprints, linked exactly within a number of differing bits.
 
-Fingerprints are embedded by counting the set bits of each two-bit segment. Written in unary (00, 01, 11),
-the 32 counts fit into one long again, and the Manhattan distance of two embeddings is the number of
-bits in which these longs differ. It never exceeds the number of differing fingerprint bits, so pairs
-beyond the limit there can be dropped before the exact check.
+Fingerprints are embedded by counting the set bits of two-bit segments, once from bit 0 and once from bit 1
+on, so that neighbouring segments overlap. Written in unary (00, 01, 11), the 32 counts of each fit into one
+long again, and the Manhattan distance of two embeddings is the number of bits in which these longs
+differ. It never exceeds the number of differing fingerprint bits, so pairs beyond the limit there can be
+dropped before the exact check.
 
-The range join cuts the 32 coordinates into blocks, three more than may differ. Two fingerprints within
-the limit agree in at least three whole blocks, so they share a grid cell: a choice of three blocks and
-the counts in them. Cells are joined by equality.
+The range join cuts the 64 bits into blocks, three more than may differ. Two fingerprints within the limit
+agree in at least three whole blocks, so they share a grid cell: a choice of three blocks and the counts
+of all segments inside them. Cells are joined by equality, and unrelated fingerprints seldom share one.
 
 Large groups of close copies would give all their pairs in every cell. Therefore each cell's members are
 first linked with one of them only. The components of these links are known to belong together, and only
@@ -74,13 +75,24 @@ def segment_counts(fp: F.Column) -> F.Column:
     return F.shiftleft(odd.bitwiseAND(even), 1).bitwiseOR(odd.bitwiseOR(even))
 
 
-def cell_masks(max_bits: int) -> list[int]:
-    """Bits of every choice of blocks in which two fingerprints within ``max_bits`` may agree."""
+def shifted(fp: F.Column) -> F.Column:
+    """The fingerprint turned by one bit: its segments are those that begin at odd bits."""
+    return F.shiftleft(fp, 1).bitwiseOR(F.shiftrightunsigned(fp, 63))
+
+
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def grid_cells(fp: F.Column, max_bits: int) -> F.Column:
+    """One cell for every choice of blocks in which a fingerprint within ``max_bits`` may agree."""
     n = max_bits + AGREEING_BLOCKS
     edges = [round(i * SEGMENTS / n) for i in range(n + 1)]
-    blocks = [((1 << 2 * b) - (1 << 2 * a)) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(blocks, AGREEING_BLOCKS)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    blocks = [((1 << 2 * b) - (1 << 2 * a), (1 << 2 * b) - (1 << 2 * a + 2)) for a, b in zip(edges, edges[1:])]
+    even, odd = segment_counts(fp), segment_counts(shifted(fp))
+    return F.array(*[F.xxhash64(F.lit(i), even.bitwiseAND(F.lit(_signed(sum(m for m, _ in chosen)))),
+                                odd.bitwiseAND(F.lit(_signed(sum(m for _, m in chosen)))))
+                     for i, chosen in enumerate(combinations(blocks, AGREEING_BLOCKS))])
 
 
 def _differ(a: str, b: str) -> F.Column:
@@ -92,8 +104,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``component`` is one of the group's fingerprints. Fingerprints without a link are left out.
     """
-    grid = [F.xxhash64(F.lit(i), segment_counts(F.col("fp")).bitwiseAND(F.lit(m))) for i, m in enumerate(cell_masks(max_bits))]
-    cells = prints.select("fp", F.explode(F.array(*grid)).alias("cell"))
+    cells = prints.select("fp", F.explode(grid_cells(F.col("fp"), max_bits)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fp").alias("first"), F.max("fp").alias("last")).where("first != last")
     members = materialize(cells.join(shared.select("cell", "first"), "cell"), "cells")
 
