@@ -1,50 +1,33 @@
-"""Token ids of whole texts, for use inside Spark tasks.
-
-Byte-level BPE never joins a blank to the character before it, so a text can be cut before every
-single blank and the parts encoded on their own. Most parts are common words: a cache of encoded
-parts replaces most of the tokenizer's work. Texts with runs of blanks are encoded in one piece.
-"""
+"""Token ids of whole texts, for use inside Spark tasks."""
 
 from __future__ import annotations
 
+import base64
 import os
 
-import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Merge ranks of a byte-level BPE vocabulary, and the pattern that cuts texts into words for it.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded parts kept per Python worker before the cache starts anew (about 100 MB).
-CACHE_PARTS = 400_000
+#: The vocabulary's one special token comes after its ranks. It is recognised where a text holds it.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file, without special tokens of its own."""
+    """Encodes texts with a file of byte-level BPE ranks; adds no tokens of its own."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._parts: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
+        self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks,
+                                           special_tokens={END_OF_TEXT: len(ranks)})
 
     def ids(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if "  " in text:
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        parts = [first, *[" " + p for p in rest]] if first else [" " + p for p in rest]
-        known = self._parts
-        missing = list({p for p in parts if p not in known})
-        if missing:
-            if len(known) + len(missing) > CACHE_PARTS:
-                known.clear()
-                missing = list(set(parts))
-            known.update(zip(missing, self._encode(missing)))
-        return b"".join([known[p] for p in parts])
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
