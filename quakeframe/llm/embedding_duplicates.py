@@ -140,8 +140,9 @@ def shard_members(points: DataFrame, overlap: int) -> DataFrame:
     ``a`` and ``b`` name the pair of parts to search together; a shard of normal size has one part.
     """
     n = points.count()
-    sample = _matrix(points.select("vector").limit(FIT_VECTORS).toPandas()["vector"])
-    centres = fit_centres(sample, min(MAX_CENTRES, -(-n // SHARD_VECTORS)))
+    sample = points.select("vector").limit(FIT_VECTORS).toPandas()["vector"]
+    sample = _matrix(sample) if n else np.ones((1, 1))
+    centres = fit_centres(sample, min(MAX_CENTRES, max(1, -(-n // SHARD_VECTORS))))
     overlap = min(overlap, len(centres))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

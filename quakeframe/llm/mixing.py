@@ -139,7 +139,7 @@ def mix_sources(documents: DataFrame, max_epochs: float = 4.0, target_entropy: f
     blocks = rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("whole"))).alias("block")).withColumn("order", _order(F.col("block")))
     used = blocks.where((F.col("block") < F.col("whole")) | (F.col("order") <= F.col("cutoff")))
-    return used.select("row.*", "block", ((F.col("block") + F.col("order") / 2.0**ORDER_BITS) / F.col("epochs")).alias("position"))
+    return used.select("row.*", "block", F.least((F.col("block") + F.col("order") / 2.0**ORDER_BITS) / F.col("epochs"), F.lit(1.0)).alias("position"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
