@@ -18,6 +18,26 @@ from quakeframe.sources.catalog import distinct_versions
 _TAG_COLS = ["event_id", "datetime", "latitude", "longitude", "depth", "magnitude"]
 
 
+def event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every event with the time it was valid, retractions included.
+
+    A version is valid from its publication until the event's next one. Repeated deliveries are one version.
+    """
+    versions = distinct_versions(table(spark, tables_dir, "catalog_events"))
+    by_time = Window.partitionBy("event_id").orderBy("updated")
+    history = versions.withColumn("valid_to", F.lead("updated").over(by_time)).withColumnRenamed("updated", "valid_from")
+    current_version = F.col("valid_to").isNull() & (F.col("status") != "deleted")
+    return history.select(*[c for c in history.columns if c not in ("valid_from", "valid_to")], "valid_from", "valid_to",
+                          current_version.alias("is_current"))
+
+
+EVENT_HISTORY_SQL = """
+SELECT * EXCLUDE (updated), updated AS valid_from, lead(updated) OVER v AS valid_to,
+  lead(updated) OVER v IS NULL AND status <> 'deleted' AS is_current
+FROM (SELECT DISTINCT ON (event_id, updated) * FROM catalog_events)
+WINDOW v AS (PARTITION BY event_id ORDER BY updated)"""
+
+
 def catalog_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2023-07-01 00:00:00") -> DataFrame:
     """The catalog as it stood at ``as_of``: newest version published by then, retractions removed."""
     return current(spark, tables_dir, as_of)

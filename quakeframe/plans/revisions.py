@@ -10,36 +10,22 @@ from quakeframe.plans.catalog import CURRENT_SQL
 from quakeframe.plans.common import table
 from quakeframe.schemas import CATALOG_EVENTS
 from quakeframe.session import new_run_dir
-from quakeframe.sinks.versioned import (
-    BUCKET, bucket_of, committed_tags, read_buckets, touched_buckets, write_buckets,
-)
+from quakeframe.sinks.versioned import committed_tags, read_current, remove_version, write_version
 
 
-N_BUCKETS = 16
+def apply_batch(spark: SparkSession, state_root: str, batch: DataFrame, tag: str | None = None) -> str:
+    """Merge one batch into the stored table by event_id and commit the result as its new version.
 
-
-def apply_batch(spark: SparkSession, state_root: str, batch: DataFrame, tag: str | None = None,
-                n_buckets: int = N_BUCKETS, every_bucket: bool = False) -> str:
-    """Merge one batch into the stored table; only the buckets the batch touches are rewritten.
-
-    The stored table is hash-bucketed by event_id. The touched buckets are read,
-    merged with the batch and committed together as a new version, so a failed
-    batch leaves the previous version of every bucket current. A large batch
-    that touches every bucket anyway can say so with ``every_bucket`` and skip
-    looking them up.
+    The rows are shuffled by event_id, so the work spreads over as many tasks as the table needs. A
+    failed batch leaves the previous version current. Returns the new version's folder.
     """
-    keyed = batch.withColumn(BUCKET, bucket_of("event_id", n_buckets))
-    buckets = list(range(n_buckets)) if every_bucket else touched_buckets(keyed)
-    if not buckets:
-        return ""
-    stored = read_buckets(spark, state_root, CATALOG_EVENTS, buckets).withColumn(
-        BUCKET, bucket_of("event_id", n_buckets))
-    return write_buckets(merge_batch(stored, keyed, bucket=BUCKET), state_root, buckets, n_buckets, tag)
+    stored = read_current(spark, state_root, CATALOG_EVENTS)
+    return write_version(merge_batch(stored, batch), state_root, tag=tag)
 
 
 def current_events(spark: SparkSession, state_root: str) -> DataFrame:
     """The stored table of current events, retractions removed."""
-    return live_events(read_buckets(spark, state_root, CATALOG_EVENTS))
+    return live_events(read_current(spark, state_root, CATALOG_EVENTS))
 
 
 def merge_revisions(spark: SparkSession, tables_dir: str, state_root: str | None = None,
@@ -51,14 +37,21 @@ def merge_revisions(spark: SparkSession, tables_dir: str, state_root: str | None
     events, retractions removed.
     """
     state_root = state_root or new_run_dir(spark, "current-events")
-    feed = table(spark, tables_dir, "catalog_events").withColumn("_batch", F.date_format("updated", batch_format))
+    feed = table(spark, tables_dir, "catalog_events")
+    batch_key = F.date_format("updated", batch_format)
     # The batch keys are calendar months: a few dozen short strings, never rows.
-    keys = sorted(r["_batch"] for r in feed.select("_batch").distinct().collect() if r["_batch"] is not None)
-    done = committed_tags(spark, state_root)
-    for key in keys:
+    keys = feed.groupBy(batch_key.alias("key")).agg(F.min("updated").alias("first"), F.max("updated").alias("last")).where(
+        "key IS NOT NULL").orderBy("key").collect()
+    done, replaced = committed_tags(spark, state_root), None
+    for key, first, last in keys:
         if key not in done:
-            batch = feed.filter(F.col("_batch") == key).drop("_batch")
-            apply_batch(spark, state_root, batch, tag=key, every_bucket=True)
+            # The range of publication times reaches the scan, which then skips other months' row groups.
+            batch = feed.filter(F.col("updated").between(
+                F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")) & (batch_key == key))
+            version = apply_batch(spark, state_root, batch, tag=key)
+            if replaced:
+                remove_version(spark, replaced)
+            replaced = version
     return current_events(spark, state_root)
 
 

@@ -10,7 +10,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from quakeframe.session import read_or_empty
 
 LOG_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
@@ -21,11 +22,7 @@ LOG_SCHEMA = T.StructType([
 
 def finished_items(spark: SparkSession, log_dir: str) -> set[str]:
     """Items already recorded as finished (the log holds one row per item, never data)."""
-    try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(log_dir).select("item").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r["item"] for r in rows}
+    return {r["item"] for r in read_or_empty(spark, log_dir, LOG_SCHEMA).select("item").distinct().collect()}
 
 
 def record_finished(spark: SparkSession, log_dir: str, items: dict[str, int]) -> None:

@@ -24,12 +24,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _all_commits(spark: SparkSession, root: str) -> list[tuple[int, str, str | None, str]]:
+def _commits(spark: SparkSession, root: str) -> list[tuple[int, str, str | None]]:
     fs, p = _fs(spark, f"{root}/_versions")
     if not fs.exists(p):
         return []
@@ -38,22 +33,17 @@ def _all_commits(spark: SparkSession, root: str) -> list[tuple[int, str, str | N
         name = status.getPath().getName()
         if not name.endswith(".commit"):
             continue
-        seq, version, tag, *mask = name[: -len(".commit")].split("__")
-        out.append((int(seq), version, unquote(tag) if tag else None, mask[0] if mask else ""))
+        seq, version, tag = name[: -len(".commit")].split("__")
+        out.append((int(seq), version, unquote(tag) if tag else None))
     return sorted(out)
 
 
-def _commits(spark: SparkSession, root: str) -> list[tuple[int, str, str | None]]:
-    return [(seq, version, tag) for seq, version, tag, _ in _all_commits(spark, root)]
-
-
-def _commit(spark: SparkSession, root: str, version: str, tag: str | None, mask: str = "") -> None:
+def _commit(spark: SparkSession, root: str, version: str, tag: str | None) -> None:
     seq = time.time_ns()
-    last = _all_commits(spark, root)
+    last = _commits(spark, root)
     if last and last[-1][0] >= seq:
         seq = last[-1][0] + 1
-    suffix = f"__{mask}" if mask else ""
-    fs, p = _fs(spark, f"{root}/_versions/{seq:020d}__{version}__{quote(tag or '', safe='')}{suffix}.commit")
+    fs, p = _fs(spark, f"{root}/_versions/{seq:020d}__{version}__{quote(tag or '', safe='')}.commit")
     fs.create(p, False).close()
 
 
@@ -91,65 +81,7 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-# Bucketed tables: rows are hash-bucketed by a key, and a version may hold only
-# some buckets. Its commit marker carries a hex bit mask of those buckets; the
-# current table is, per bucket, the latest version that holds it. An upsert
-# then reads and rewrites only the buckets a batch touches.
-MAX_BUCKETS = 256
-BUCKET = "_bucket"
-
-
-def bucket_of(key: str, n_buckets: int):
-    from pyspark.sql import functions as F
-
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def _mask(buckets: list[int], n_buckets: int) -> str:
-    bits = 0
-    for b in buckets:
-        bits |= 1 << b
-    return f"{bits:0{(n_buckets + 3) // 4}x}"
-
-
-def _current_bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    paths: dict[int, str] = {}
-    for _, version, _, mask in _all_commits(spark, root):
-        if not mask:
-            continue
-        bits = int(mask, 16)
-        for b in range(len(mask) * 4):
-            if bits >> b & 1:
-                paths[b] = f"{root}/{version}/{BUCKET}={b}"
-    return paths
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """The buckets present in ``df`` (at most the number of buckets, never rows)."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
-
-
-def read_buckets(spark: SparkSession, root: str, schema: T.StructType, buckets: list[int] | None = None):
-    """The current rows of the given buckets (all buckets when ``buckets`` is None)."""
-    current = _current_bucket_paths(spark, root)
-    wanted = [current[b] for b in (sorted(current) if buckets is None else buckets) if b in current]
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*wanted)
-
-
-def write_buckets(df: DataFrame, root: str, buckets: list[int], n_buckets: int, tag: str | None = None) -> str:
-    """Write the rows of ``buckets`` (column ``_bucket``) as a new version and commit it.
-
-    ``df`` should already be partitioned by bucket so each bucket is written as few files.
-    """
-    if n_buckets > MAX_BUCKETS:
-        raise ValueError(f"at most {MAX_BUCKETS} buckets")
-    version = _new_version()
-    df.write.mode("error").partitionBy(BUCKET).parquet(f"{root}/{version}")
-    _commit(df.sparkSession, root, version, tag, _mask(buckets, n_buckets))
-    return f"{root}/{version}"
-
-
-def committed_bucket_tags(spark: SparkSession, root: str) -> set[str]:
-    return {tag for _, _, tag, _ in _all_commits(spark, root) if tag is not None}
+def remove_version(spark: SparkSession, path: str) -> None:
+    """Delete the files of a version that :func:`write_version` returned and a later one has replaced."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -6,7 +6,7 @@ from quakeframe.plans import catalog as c
 from tests.compare import assert_same
 
 NAMES = [
-    "catalog_as_of", "magnitude_level", "tag_country", "untagged_events", "overlap_events", "search_events",
+    "catalog_as_of", "event_history", "magnitude_level", "tag_country", "untagged_events", "overlap_events", "search_events",
     "largest_events", "magnitude_frequency", "depth_magnitude_histogram", "b_value_by_country",
     "significance_fit", "completeness_magnitude", "null_profile", "duplicate_check", "revision_conflicts", "delivery_lag_stats",
 ]

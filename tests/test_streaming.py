@@ -2,7 +2,9 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from quakeframe.plans import common as catalog
 from quakeframe.plans import revisions
 from quakeframe.streaming import jobs
 from tests.compare import assert_same
@@ -69,7 +71,13 @@ def test_late_rows_are_those_behind_the_watermark(spark, sf01, tmp_path):
     assert rows
     assert all(r["updated"] < r["watermark"] for r in rows)
     assert min(r["batch_id"] for r in rows) >= 1
-    assert len({(r["event_id"], r["updated"], r["batch_id"]) for r in rows}) <= len(rows)
+    # A batch that is run again, because it stopped before it was recorded, replaces its rows.
+    handle = jobs.late_rows_handler(f"{out}/_replayed", f"{out}/late", 7)
+    last = max(r["batch_id"] for r in rows)
+    spark.read.parquet(f"{out}/_progress").where(f"batch_id < {last}").write.parquet(f"{out}/_replayed")
+    delivered = spark.read.parquet(str(sorted((tmp_path / "source").glob("*.parquet"))[last]))
+    handle(delivered, last)
+    assert spark.read.parquet(f"{out}/late").count() == len(rows)
 
 
 def test_merge_revisions_equals_current_catalog_and_resumes(spark, sf01, duck01, tmp_path):
@@ -86,3 +94,17 @@ def test_dedup_keeps_every_row_when_deliveries_arrive_out_of_order(spark, sf01,
     result = _two_phase(tmp_path, sf01, "catalog_events", "datetime",
                         lambda src: jobs.stream_dedup(spark, sf01, out_root=out, source_dir=src, file_glob=None))
     assert_same(result, duck01, jobs.STREAM_DEDUP_SQL)
+
+
+def test_small_batches_merge_in_any_order(spark, sf01, tmp_path):
+    feed = spark.read.parquet(f"{sf01}/catalog_events.parquet")
+    few = feed.orderBy("updated").limit(5).unionByName(feed.orderBy(F.desc("updated")).limit(5))
+    few.write.parquet(f"{tmp_path}/few/catalog_events.parquet")
+    merged = revisions.merge_revisions(spark, f"{tmp_path}/few", f"{tmp_path}/state")
+    want = sorted(map(str, catalog.current(spark, f"{tmp_path}/few").collect()))
+    assert sorted(map(str, merged.collect())) == want
+    # A restart changes nothing, and neither does the reverse order.
+    assert sorted(map(str, revisions.merge_revisions(spark, f"{tmp_path}/few", f"{tmp_path}/state").collect())) == want
+    for day in few.selectExpr("date(updated) AS day").distinct().orderBy(F.desc("day")).collect():
+        revisions.apply_batch(spark, f"{tmp_path}/reverse", few.where(F.to_date("updated") == day["day"]))
+    assert sorted(map(str, revisions.current_events(spark, f"{tmp_path}/reverse").collect())) == want
