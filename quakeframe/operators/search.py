@@ -1,4 +1,4 @@
-"""Search filters over events: run window, magnitude range, rectangle, and projection.
+"""Search filters over events: run window, magnitude range and rectangle.
 
 Each is a plain ``filter`` on bare columns against literals, so Catalyst pushes
 it to the Parquet scan.
@@ -30,14 +30,3 @@ def search(df: DataFrame, start, end, lo: float, hi: float, sw: tuple[float, flo
     t = F.col("datetime")
     timed = df.filter((t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz")))
     return in_magnitude(in_rectangle(timed, sw, ne), lo, hi)
-
-
-def project(df: DataFrame, fields: list[str], header: list[str]) -> DataFrame:
-    """Pick ``fields`` and name them by ``header`` (for example ``id`` as ``event_id``)."""
-    return df.select(*fields).toDF(*header)
-
-
-def register(df: DataFrame, name: str = "eq_events") -> DataFrame:
-    """Expose rows to SQL under ``name`` for the session."""
-    df.createOrReplaceTempView(name)
-    return df

@@ -60,10 +60,9 @@ def box_cells(boxes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame
     )
 
 
-def _sized_lookup(cells: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+def _sized_lookup(cells: DataFrame, limit: int) -> DataFrame:
     """Broadcast the cell table only when its counted size is under ``limit``."""
-    n = cells.count()
-    return (F.broadcast(cells), True) if n <= limit else (cells, False)
+    return F.broadcast(cells) if cells.count() <= limit else cells
 
 
 def _events_with_cell(events: DataFrame, cell_deg: float, lat: str, lon: str) -> DataFrame:
@@ -75,7 +74,7 @@ def _events_with_cell(events: DataFrame, cell_deg: float, lat: str, lon: str) ->
 
 
 def _join(events, boxes, how, cell_deg, lat, lon, broadcast_limit):
-    cells, _ = _sized_lookup(box_cells(boxes, cell_deg).withColumnRenamed("country", "_box"), broadcast_limit)
+    cells = _sized_lookup(box_cells(boxes, cell_deg).withColumnRenamed("country", "_box"), broadcast_limit)
     ev = _events_with_cell(events, cell_deg, lat, lon)
     cond = (
         (ev["_cell_lat"] == cells["cell_lat"]) & (ev["_cell_lon"] == cells["cell_lon"])
@@ -91,13 +90,15 @@ def tag_country(
     lat: str = "latitude",
     lon: str = "longitude",
     broadcast_limit: int = BROADCAST_CELL_LIMIT,
+    keep_untagged: bool = False,
 ) -> DataFrame:
-    """Inner join of events with every box containing their point; adds ``country``.
+    """Join events with every box containing their point; adds ``country``.
 
-    Events in no box are dropped; events in overlapping boxes give one row per box.
+    Events in overlapping boxes give one row per box. Events in no box are dropped, or kept without a
+    country if ``keep_untagged`` is set.
     """
     cols = [c for c in events.columns if c != "country"]
-    joined = _join(events, boxes, "inner", cell_deg, lat, lon, broadcast_limit)
+    joined = _join(events, boxes, "left" if keep_untagged else "inner", cell_deg, lat, lon, broadcast_limit)
     return joined.select(*[F.col(c) for c in cols], F.col("_box").alias("country"))
 
 
@@ -153,18 +154,3 @@ def overlapping_boxes(boxes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> D
         lambda x: F.exists(_lon_intervals("bb"), lambda y: (x["lo"] <= y["hi"]) & (y["lo"] <= x["hi"])),
     )
     return pairs.filter(lat_ok & lon_ok).select("country_a", "country_b")
-
-
-def tag_country_range(events: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                      broadcast_limit: int = BROADCAST_CELL_LIMIT) -> DataFrame:
-    """The same tagging as a plain range join against the (counted, broadcast) boxes.
-
-    Spark plans it as a broadcast nested-loop join, costing events x boxes
-    comparisons; :func:`tag_country` is the grid equi-join used by the jobs.
-    """
-    b, small = _sized_lookup(boxes.withColumnRenamed("country", "_box"), broadcast_limit)
-    if not small:
-        raise ValueError("too many boxes for a range join; use tag_country")
-    cols = [c for c in events.columns if c != "country"]
-    cond = in_box(events[lat], events[lon], b["sw_lat"], b["sw_lon"], b["ne_lat"], b["ne_lon"])
-    return events.join(b, cond, "inner").select(*[events[c] for c in cols], F.col("_box").alias("country"))

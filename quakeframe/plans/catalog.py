@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quakeframe.functions.geo import in_box
 from quakeframe.functions.levels import magnitude_level as level_of
 from quakeframe.functions.parsing import nan_to_null
 from quakeframe.functions.timeparts import month_start
 from quakeframe.operators import quality, stats, tagging
 from quakeframe.operators.cleaning import in_magnitude
+from quakeframe.operators.search import search
 from quakeframe.plans.common import boxes, current, table
 from quakeframe.plans.history import LEVEL_SQL
-from quakeframe.sources.catalog import distinct_versions
+from quakeframe.session import materialize
+from quakeframe.sources.catalog import current_catalog, distinct_versions
 
 _TAG_COLS = ["event_id", "datetime", "latitude", "longitude", "depth", "magnitude"]
 
@@ -81,14 +82,19 @@ def search_events(
     sw_lat: float = 33.0, sw_lon: float = 135.0, ne_lat: float = 44.5, ne_lon: float = 146.0,
     min_mag: float = 3.0, max_mag: float = 10.0,
 ) -> DataFrame:
-    """Time, rectangle and magnitude search over the current catalog in one filter."""
-    cur = current(spark, tables_dir)
-    t = F.col("datetime")
-    cond = (
-        (t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz"))
-        & in_box("latitude", "longitude", F.lit(sw_lat), F.lit(sw_lon), F.lit(ne_lat), F.lit(ne_lon))
-    )
-    return in_magnitude(cur.filter(cond), min_mag, max_mag)
+    """Time, rectangle and magnitude search over the current catalog.
+
+    The scan first picks events with any version that matches. Only their versions are then compared, and
+    an event whose newest version moved out of the search is left out.
+    """
+    catalog = table(spark, tables_dir, "catalog_events")
+
+    def matching(rows: DataFrame) -> DataFrame:
+        return search(rows, start, end, min_mag, max_mag, (sw_lat, sw_lon), (ne_lat, ne_lon))
+
+    # Written once, so Spark knows how few they are and joins them without shuffling the feed.
+    candidates = materialize(matching(catalog).select("event_id").distinct(), "search")
+    return matching(current_catalog(catalog.join(candidates, "event_id", "left_semi")))
 
 
 def largest_events(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers and writers: raw CSV layouts, GeoJSON files, box files, fetches, JDBC, range tagging."""
+"""Readers and writers: raw CSV layouts, GeoJSON files, box files, fetches, JDBC, tagging and search."""
 
 import json
 
@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakeframe.operators import search
-from quakeframe.operators.tagging import tag_country, tag_country_range
+from quakeframe.operators.tagging import tag_country
 from quakeframe.plans import history
-from quakeframe.plans.common import boxes, current, table
+from quakeframe.plans.common import boxes, table
 from quakeframe.sinks.tables import read_jdbc, write_jdbc
 from quakeframe.sources.boxes import read_box_file
 from quakeframe.sources.fetch import fetch_catalog, search_requests
@@ -98,9 +98,21 @@ def test_jdbc_warehouse_round_trip(spark, sf01, tmp_path):
     assert [c.lower() for c in back.columns] == monthly.columns
 
 
-def test_range_join_equals_grid_join(spark, sf01):
-    cur = current(spark, sf01, columns=["event_id", "latitude", "longitude"])
-    assert _rows(tag_country_range(cur, boxes(spark, sf01))) == _rows(tag_country(cur, boxes(spark, sf01)))
+def test_tagging_on_edges_corners_and_the_date_line(spark):
+    # Made-up boxes and points. A and B overlap, W crosses the date line.
+    box_table = spark.createDataFrame(
+        [("A", 0.0, 0.0, 10.0, 10.0), ("B", 10.0, 5.0, 25.0, 15.0), ("W", -20.0, 170.0, -10.0, -170.0)],
+        "country string, sw_lat double, sw_lon double, ne_lat double, ne_lon double")
+    points = spark.createDataFrame(
+        [("corner", 0.0, 0.0), ("shared edge", 10.0, 7.5), ("outside", -0.001, 0.0), ("line", -15.0, 180.0),
+         ("line west", -15.0, -180.0), ("east of W", -15.0, -169.9), ("nowhere", None, 1.0), ("nan", float("nan"), 1.0)],
+        "event_id string, latitude double, longitude double")
+    tagged = [("corner", "A"), ("line", "W"), ("line west", "W"), ("shared edge", "A"), ("shared edge", "B")]
+    assert _rows(tag_country(points, box_table).select("event_id", "country")) == tagged
+    everything = tag_country(points, box_table, keep_untagged=True)
+    assert _rows(everything.where("country IS NULL").select("event_id")) == [
+        ("east of W",), ("nan",), ("nowhere",), ("outside",)]
+    assert everything.count() == len(tagged) + 4
 
 
 def test_search_filters_reach_the_scan(spark, sf01):
@@ -110,4 +122,3 @@ def test_search_filters_reach_the_scan(spark, sf01):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(datetime" in plan
     windowed = search.in_batch_window(ev, "2024-03-15")
     assert windowed.agg(F.min("datetime"), F.max("datetime")).first()[0].month == 3
-    assert search.project(ev, ["event_id", "datetime"], ["id", "time"]).columns == ["id", "time"]
