@@ -57,14 +57,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fp): each text's fingerprint as a signed long."""
+def text_fingerprints(text: F.Column | str, shingle_words: int) -> F.Column:
+    """Each text's fingerprint as a signed long."""
     @F.pandas_udf("long")
     def hashed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in batch], dtype=np.uint64).view(np.int64))
 
-    return documents.select("doc_id", hashed("text").alias("fp"))
+    return hashed(text)
 
 
 def segment_counts(fp: F.Column) -> F.Column:
@@ -130,7 +130,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     smallest doc_id that can be reached. Texts without words (null, empty, blank) share fingerprint zero
     and are linked like others. Repeated rows come back as often as they occur. Other columns are ignored.
     """
-    hashed = materialize(with_fingerprints(documents, shingle_words), "fingerprints")
+    hashed = materialize(documents.select("doc_id", text_fingerprints("text", shingle_words).alias("fp")), "fingerprints")
     prints = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "prints")
     linked = linked_fingerprints(prints.select("fp"), max_bits)
     groups = prints.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
@@ -140,6 +140,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Exactly one row of each group of near duplicates, with the columns of ``documents``.
+
+    Groups are those of ``near_duplicates``. The row with the smallest doc_id stays; rows without one come last,
+    and equal ids are told apart by a hash of the row's content. A document without an id that duplicates
+    nothing stays too.
+    """
+    content = F.xxhash64(*documents.columns)
+    rows = materialize(documents.select(
+        F.struct(*documents.columns).alias("document"), F.monotonically_increasing_id().alias("row"),
+        F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content.alias("content")).alias("rank"),
+        text_fingerprints("text", shingle_words).alias("fp")), "rows")
+    prints = materialize(rows.groupBy("fp").agg(F.min(F.struct("rank", "row")).alias("first")), "prints")
+    groups = prints.join(linked_fingerprints(prints.select("fp"), max_bits), "fp", "left")
+    kept = groups.groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their SimHash group: shingles of four words, at most four differing bits."""
     return near_duplicates(corpus(spark, tables_dir, "documents"))
