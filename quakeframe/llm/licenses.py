@@ -1,15 +1,18 @@
-"""Find licence notices in whole texts with a positional index of their rarest words.
+"""Find licence notices in whole texts with a positional index of their words.
 
 Three phrases are always reported where their words stand next to each other. Beyond them, texts are
-compared with known notices: every notice is indexed by the words that are rarest in the corpus, with
-their positions. Each such word in a text points to the place where the notice would begin. If the notice's
-other rare words stand where they should from there, and one of its key phrases is in it, the text
-gets the notice's label. Only built-in functions are used, and texts are read where they lie.
+compared with known notices, whose words are all indexed with their positions. Of each text, the notice words
+that are rarest in the corpus are looked up, and always those that lead to a key phrase. Each points to the
+place where the notice would begin. If other words of the notice stand where they should from there, and one of
+its key phrases is in it, the text gets the notice's label. So a key phrase is found whatever the other texts
+hold. Only built-in functions are used, and texts are read where they lie.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +41,8 @@ NOTICES = [
     ("public-domain", "free and unencumbered software released into the public domain", ["public domain"]),
 ]
 
-#: Rare words per notice in the index, and how many of them must stand in place.
-INDEXED_WORDS = 3
+#: Rarest notice words of each text that are looked up, and how many words of a notice must stand in place.
+RARE_WORDS = 3
 WORDS_IN_PLACE = 2
 
 
@@ -86,34 +89,40 @@ def notice_matches(words: Column, idf: dict[str, float]) -> Column:
     notices, postings = [], {}
     for n, (label, notice, keys) in enumerate(NOTICES):
         terms = notice.split()
-        places = sorted({w: i for i, w in reversed(list(enumerate(terms)))}.items(), key=lambda x: (-idf[x[0]], x[1]))
-        rare = places[:INDEXED_WORDS]
-        for word, at in rare:
+        for at, word in enumerate(terms):
             postings.setdefault(word, []).append((n, at))
-        notices.append(F.struct(
-            F.lit(label).alias("label"), F.array(*map(F.lit, terms)).alias("terms"),
-            F.array(*[F.struct(F.lit(w).alias("word"), F.lit(at).alias("at")) for w, at in rare]).alias("rare"),
-            F.lit(rf"\b(?:{'|'.join(keys)})\b").alias("keys")))
+        notices.append(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, terms)).alias("terms"),
+                                F.lit(rf"\b(?:{'|'.join(keys)})\b").alias("keys")))
     table = F.array(*notices)
     index = F.create_map(*[x for word, at in postings.items() for x in (
         F.lit(word), F.array(*[F.struct(F.lit(n).alias("notice"), F.lit(i).alias("at")) for n, i in at]))])
+    by_rarity = sorted(postings, key=lambda w: (-idf[w], w))
+    phrases = [sorted(key.split(), key=by_rarity.index) for _, _, keys in NOTICES for key in keys]
+
+    # A key phrase stands nowhere without its rarest word, so that one word finds all its places.
+    rare = F.slice(F.array_intersect(F.array(*map(F.lit, by_rarity)), words), 1, RARE_WORDS)
+    looked_up = F.array_union(rare, F.array(*[F.lit(w) for w in sorted({phrase[0] for phrase in phrases})]))
+    possible = reduce(or_, [reduce(and_, [F.array_contains(words, w) for w in phrase]) for phrase in phrases])
 
     def candidates(word: Column, i: Column) -> Column:
-        return F.when(word.isin(list(postings)), F.transform(F.element_at(index, word), lambda p: F.struct(
-            F.get(table, p["notice"]).alias("notice"), (i - p["at"]).alias("start"))))
+        return F.transform(F.element_at(index, word), lambda p: F.struct(
+            F.get(table, p["notice"]).alias("notice"), (i - p["at"]).alias("start")))
 
     def checked(c: Column) -> Column:
         terms = c["notice"]["terms"]
-        in_place = F.size(F.filter(c["notice"]["rare"], lambda r: F.get(words, c["start"] + r["at"]) == r["word"]))
         same = F.size(F.filter(F.transform(terms, lambda t, k: F.get(words, c["start"] + k) == t), lambda x: x))
         part = F.array_join(F.slice(words, F.greatest(c["start"], F.lit(0)) + 1, F.size(terms)), " ")
-        return F.when((in_place >= WORDS_IN_PLACE) & F.regexp_like(part, c["notice"]["keys"]),
+        return F.when(F.regexp_like(part, c["notice"]["keys"]) & (same >= WORDS_IN_PLACE),
                       F.struct(c["notice"]["label"].alias("label"), (same / F.size(terms)).alias("share")))
 
-    found = F.filter(F.transform(words, candidates), lambda x: x.isNotNull())
-    matches = F.filter(F.transform(F.flatten(found), checked), lambda m: m.isNotNull())
-    return F.when(F.arrays_overlap(words, F.array(*map(F.lit, postings))), matches).otherwise(
-        F.array().cast("array<struct<label:string,share:double>>"))
+    def matches(chosen: Column) -> Column:
+        found = F.filter(F.transform(words, lambda word, i: F.when(F.array_contains(chosen, word), candidates(word, i))),
+                         lambda x: x.isNotNull())
+        return F.filter(F.transform(F.flatten(found), checked), lambda m: m.isNotNull())
+
+    # The chosen words are bound once per text by an array of one element, or of none if no key phrase can be there.
+    chosen = F.when(possible, F.array(looked_up)).otherwise(F.array().cast("array<array<string>>"))
+    return F.flatten(F.transform(chosen, matches))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
