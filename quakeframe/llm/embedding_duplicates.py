@@ -135,9 +135,9 @@ def _smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def shard_members(points: DataFrame, overlap: int) -> DataFrame:
-    """(shard, a, b, part, home, id, copies, vector): each vector in its ``overlap`` nearest shards.
+    """(shard, a, b, part, shards, id, copies, vector): each vector in its ``overlap`` nearest shards.
 
-    ``a`` and ``b`` name the pair of parts to search together; a shard of normal size has one part.
+    ``shards`` lists them, the vector's home first. ``a`` and ``b`` name the pair of parts to search together; a shard of normal size has one part.
     """
     n = points.count()
     sample = points.select("vector").limit(FIT_VECTORS).toPandas()["vector"]
@@ -151,14 +151,14 @@ def shard_members(points: DataFrame, overlap: int) -> DataFrame:
                 close = _matrix(batch["vector"]) @ centres.T
                 nearest = np.argsort(-close, axis=1, kind="stable")[:, :overlap]
                 out = batch.loc[batch.index.repeat(overlap)].reset_index(drop=True)
-                yield out.assign(shard=nearest.ravel(), home=np.tile(np.arange(overlap) == 0, len(batch)))
+                yield out.assign(shard=nearest.ravel(), shards=list(nearest.repeat(overlap, axis=0)))
 
-    schema = "id long, copies long, vector array<double>, shard int, home boolean"
+    schema = "id long, copies long, vector array<double>, shard int, shards array<int>"
     members = materialize(points.mapInPandas(assign, schema), "shards")
     parts = members.groupBy("shard").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts"))
     placed = members.join(F.broadcast(parts), "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     return placed.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
-        "shard", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "home", "id", "copies", "vector")
+        "shard", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "shards", "id", "copies", "vector")
 
 
 def find_links(points: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
@@ -184,12 +184,22 @@ def find_links(points: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
         at = np.where(ids[at] == flat, at, -1)
         edges = np.full((len(ids), max(lengths, default=0) or 1), -1)
         edges[np.repeat(np.arange(len(ids)), lengths), np.concatenate([np.arange(n) for n in lengths])] = at
-        home = np.nonzero(group["home"].to_numpy())[0]
+        shard, shards = group["shard"].iloc[0], np.stack(group["shards"])
+        home = np.nonzero(shards[:, 0] == shard)[0]
         if not len(home):
             return pd.DataFrame({"id": ids[:0], "links": ids[:0], "to": ids[:0]})
         query, row = links_in_range(x, edges, home, min_cosine)
-        counted = (part[query] != part[row]) | (group["a"].iloc[0] == group["b"].iloc[0])
-        links = np.bincount(query[counted], group["copies"].to_numpy()[row[counted]], len(ids)).astype("int64")
+        linked = np.zeros((len(ids), len(ids)), dtype=bool)
+        for i in range(0, len(query), PAIRS_AT_ONCE):
+            q, r = query[i:i + PAIRS_AT_ONCE], row[i:i + PAIRS_AT_ONCE]
+            counted = (part[q] != part[r]) | (group["a"].iloc[0] == group["b"].iloc[0])
+            q, r = q[counted], r[counted]
+            linked[q, r] = True
+            # The found vector counts the pair here too, unless its own search in another shard meets the searching one.
+            away = (shards[r, 0] != shard) & (shards[q] == shards[r, :1]).any(axis=1)
+            linked[r[~away], q[~away]] = True
+        copies = group["copies"].to_numpy()
+        links = np.array([copies[near].sum() for near in linked], dtype="int64")
         to = ids[_smallest_linked(len(ids), query, row)]
         kept = (links > 0) | (to != ids)
         return pd.DataFrame({"id": ids[kept], "links": links[kept], "to": to[kept]})
