@@ -38,7 +38,10 @@ PART_VECTORS = 3000
 OVERLAP = 3
 NEAR, RANDOM, EDGES = 40, 16, 24
 PRUNING = 1.2
-AUDITED = 256
+
+#: Vectors compared with all others at once, at first and at most, and how many with links must be among them.
+AUDITED, MAX_AUDITED = 256, 4096
+LINKED_AUDITED = 100
 MIN_RECALL = 0.95
 
 #: Pairs of vectors whose cosines are computed at once.
@@ -208,25 +211,49 @@ def find_links(points: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
     return materialize(found, "links")
 
 
-def audit_recall(points: DataFrame, links: DataFrame, min_cosine: float) -> float:
-    """Share of all links of a sample of vectors that ``links`` counts, by comparing them with every vector."""
-    sample = points.orderBy(F.xxhash64("id")).limit(AUDITED).toPandas()
-    if not len(sample):
-        return 1.0
+def measure_recall(sample: pd.DataFrame, points: DataFrame, links: DataFrame, min_cosine: float) -> tuple[float, int]:
+    """Sum of the shares of their links that ``links`` counts, over the sampled vectors that have any, and their number."""
     ids, x = sample["id"].to_numpy(), _matrix(sample["vector"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(ids), dtype="int64")
         for batch in batches:
-            if len(batch):
-                near = (x @ _matrix(batch["vector"]).T >= min_cosine) & (ids[:, None] != batch["id"].to_numpy())
-                total += near @ batch["copies"].to_numpy()
+            for i in range(0, len(batch), AUDITED):
+                part = batch.iloc[i:i + AUDITED]
+                near = (x @ _matrix(part["vector"]).T >= min_cosine) & (ids[:, None] != part["id"].to_numpy())
+                total += near @ part["copies"].to_numpy()
         yield pd.DataFrame({"id": ids, "all": total})
 
-    true = points.mapInPandas(count, "id long, all long").groupBy("id").agg(F.sum("all").alias("all"))
+    true = points.mapInPandas(count, "id long, all long").groupBy("id").agg(F.sum("all").alias("all")).where("all > 0")
     found = links.groupBy("id").agg(F.sum("links").alias("links"))
-    every, hit = true.join(found, "id", "left").agg(F.sum("all"), F.sum(F.least("all", F.coalesce("links", F.lit(0))))).first()
-    return hit / every if every else 1.0
+    hit = F.least("all", F.coalesce("links", F.lit(0))) / F.col("all")
+    total, linked = true.join(found, "id", "left").agg(F.sum(hit), F.count("*")).first()
+    return total or 0.0, linked
+
+
+def audit_recall(points: DataFrame, links: DataFrame, groups: DataFrame, min_cosine: float) -> float:
+    """Mean share of a vector's links that ``links`` counts, over sampled vectors that have links.
+
+    Samples are compared with every vector. The largest of ``groups`` (id, component) is measured apart from all
+    other vectors, and the lower mean is returned. Outside it, sampling goes on until ``LINKED_AUDITED`` vectors
+    with links were seen or none is left, so where links are rare, many vectors are compared.
+    """
+    largest = groups.groupBy("component").count().orderBy(F.desc("count"), "component").limit(1)
+    members = groups.join(largest, "component", "left_semi").select("id")
+    recalls = []
+    for how, wanted in (("left_semi", 1), ("left_anti", LINKED_AUDITED)):
+        rest = points.join(members, "id", how).select("id", "vector", F.xxhash64("id").alias("order"))
+        total, linked, size = 0.0, 0, AUDITED
+        while linked < wanted:
+            sample = rest.orderBy("order").limit(size).toPandas()
+            if not len(sample):
+                break
+            hit, n = measure_recall(sample, points, links, min_cosine)
+            total, linked, size = total + hit, linked + n, min(2 * size, MAX_AUDITED)
+            rest = rest.where(F.col("order") > int(sample["order"].iloc[-1]))
+        if linked:
+            recalls.append(total / linked)
+    return min(recalls, default=1.0)
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_recall: float = MIN_RECALL) -> DataFrame:
@@ -251,10 +278,10 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_recall: fl
     search, overlap = points.select("id", "copies", "vector"), OVERLAP
     while True:
         links = find_links(search, min_cosine, overlap)
-        if overlap >= MAX_CENTRES or audit_recall(search, links, min_cosine) >= min_recall:
+        groups = connected_components(links.select(F.col("id").alias("src"), F.col("to").alias("dst"))).toDF("id", "component")
+        if overlap >= MAX_CENTRES or audit_recall(search, links, groups, min_cosine) >= min_recall:
             break
         overlap *= 2
-    groups = connected_components(links.select(F.col("id").alias("src"), F.col("to").alias("dst"))).toDF("id", "component")
     labels = points.select("h1", "h2", "id", "copies").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
         groups, "id", "left").select(F.col("h1"), F.col("h2"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                      F.coalesce("component", "id").alias("component_id"))

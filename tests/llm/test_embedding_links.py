@@ -1,6 +1,7 @@
 """Links of made-up vectors across the borders of shards."""
 
 import numpy as np
+import pytest
 
 from quakeframe.llm import embedding_duplicates
 
@@ -17,3 +18,23 @@ def test_a_link_across_shards_counts_for_both_vectors(spark, monkeypatch):
     points = spark.createDataFrame([(i, i + 1, v.tolist()) for i, v in enumerate(_at(0, 15), 1)], SCHEMA)
     found = embedding_duplicates.find_links(points, 0.95, overlap=2).groupBy("id").sum("links").collect()
     assert dict(map(tuple, found)) == {1: 3, 2: 2}
+
+
+@pytest.mark.parametrize("dense", [0, 200])
+def test_missed_pairs_widen_the_search(spark, monkeypatch, dense):
+    # A first search that finds only the dense group's links, or none, must not pass.
+    rng = np.random.default_rng(4)
+    spread = rng.normal(size=(400, 24))
+    group = rng.normal(size=24) + rng.normal(size=(dense, 24)) * 0.05
+    vectors = [*group, *spread, *(spread[:3] * 2 + 0.01)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    search = embedding_duplicates.find_links
+
+    def narrow(points, min_cosine, overlap):
+        links = search(points, min_cosine, overlap)
+        return links.where(f"id < {dense}") if overlap == embedding_duplicates.OVERLAP else links
+
+    monkeypatch.setattr(embedding_duplicates, "find_links", narrow)
+    monkeypatch.setattr(embedding_duplicates, "AUDITED", 16)
+    rows = {r["vec_id"]: r["n_links"] for r in embedding_duplicates.near_duplicates(table).collect()}
+    assert [rows[dense + i] for i in (0, 1, 2, 400, 401, 402, 3)] == [1] * 6 + [0]
