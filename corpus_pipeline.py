@@ -18,8 +18,13 @@ MAX_EPOCHS = 1.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose language is undetermined or ambiguous."""
+    """Drop texts whose language is undetermined or ambiguous.
+
+    Without labels to learn from, no language can be told, and every text that holds a letter stays.
+    """
     model = language.fit_languages(docs.where(~language.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous")).select(*docs.columns)
 
