@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 
+import numpy as np
 import tiktoken
 
 #: Merge ranks of a byte-level BPE vocabulary, and the pattern that cuts texts into words for it.
@@ -31,3 +32,11 @@ class TextEncoder:
     def ids(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    def plain_ids(self, text: str) -> np.ndarray:
+        """Token ids of ``text``, in which the end-of-text token's name is ordinary text."""
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("int64")
+
+    def tokens(self) -> list[bytes]:
+        """The bytes of every token by its id."""
+        return [self._encoding.decode_single_token_bytes(i) for i in range(self._encoding.n_vocab)]
