@@ -8,12 +8,16 @@ string is believed as far as its patterns are trusted. After a few rounds, whate
 trusted pattern is reported as well (kind ``id``).
 
 The regular expressions use possessive loops and look-behinds, so they read long texts without
-blanks in linear time and find what the plain forms would find.
+blanks in linear time and find what the plain forms would find. Places are added up in parts, so the time
+also grows in proportion where a long text holds little but numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakeframe.llm.tables import corpus
@@ -23,7 +27,7 @@ LOCAL = "A-Za-z0-9._%+-"
 PATTERNS = {
     "email": rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",  # a shorter run of digits holds no card number
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -37,31 +41,56 @@ ROUNDS = 3
 MIN_TRUST = 0.8
 MIN_SEEDS = 5
 
+#: The words before a hit are looked for within so many characters, and not beyond the hit before it.
+CONTEXT_CHARS = 80
+
+#: Long arrays and texts are worked through in parts of this size.
+PART = 1024
+
 SPAN = "struct<kind:string,start:int,end:int,value:string,context:array<string>>"
 
 
 def _contexts(before: Column) -> Column:
     """The last word and the last two words of ``before``, in lower case."""
-    tail = F.lower(F.right(before, F.lit(80)))
+    tail = F.lower(F.right(before, F.lit(CONTEXT_CHARS)))
     one, two = F.regexp_extract(tail, r"(\S+)\s*$", 1), F.regexp_extract(tail, r"(\S+\s+\S+)\s*$", 1)
     return F.filter(F.array(one, F.regexp_replace(two, r"\s+", " ")), lambda c: c != "")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of the whole numbers, 0 merged with all numbers before it."""
+    def scan(part: Column, first: Column) -> Column:
+        start = F.struct(first.alias("now"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(part, start, lambda state, x: F.struct(
+            merge(state["now"], x).alias("now"), F.concat(state["seen"], F.array(state["now"])).alias("seen")), lambda s: s["seen"])
+
+    def scan_parts(parts: Column) -> Column:
+        firsts = scan(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: merge(a, b))), F.lit(0))
+        return F.flatten(F.zip_with(parts, firsts, scan))
+
+    return bound(values, lambda v: bound(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(PART)), lambda i: F.slice(v, i, F.lit(PART))), scan_parts))
+
+
 def located(text: Column, hits: Column, pattern: str, kind: str) -> Column:
     """The regular expression's ``hits`` in ``text`` with their places in code points."""
-    gaps = F.split(text, pattern, -1)
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+    def span(pair: Column, before: Column) -> Column:
+        start = before + F.length(pair["gap"])
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(pair["hit"])).alias("end"),
                         pair["hit"].alias("value"), _contexts(pair["gap"]).alias("context"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(F.size(hits) > 0, placed).otherwise(none)
+    def placed(pairs: Column) -> Column:
+        sizes = F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["hit"]))
+        return F.zip_with(pairs, running(sizes, add), span)
+
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    return F.when(F.size(hits) > 0, bound(pairs, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _digits(value: Column) -> Column:
@@ -95,13 +124,12 @@ def _count(kind: str) -> Column:
     return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def with_base_spans(rows: DataFrame) -> DataFrame:
-    """Add ``base``: the spans of the four kinds in ``text``, by kind and place."""
-    text = F.col("text")
-    hits = rows.select("*", *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"{k}_hits") for k, p in PATTERNS.items()])
-    spans = hits.select(*rows.columns, *[located(text, F.col(f"{k}_hits"), p, k).alias(f"{k}_spans") for k, p in PATTERNS.items()])
-    valid = [_valid(k) for k in PATTERNS]
-    return spans.select(*rows.columns, F.concat(*valid).alias("base"))
+def searched(rows: DataFrame) -> DataFrame:
+    """Add ``base``, the spans of the four kinds in ``text`` by kind and place, and ``others``, what could be an identifier."""
+    text, forms = F.col("text"), PATTERNS | {FOUND_KIND: IDENTIFIER}
+    hits = rows.select("*", *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"{k}_hits") for k, p in forms.items()])
+    spans = hits.select(*rows.columns, *[located(text, F.col(f"{k}_hits"), p, k).alias(f"{k}_spans") for k, p in forms.items()])
+    return spans.select(*rows.columns, F.concat(*[_valid(k) for k in PATTERNS]).alias("base"), F.col(f"{FOUND_KIND}_spans").alias("others"))
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -128,19 +156,21 @@ def trusted_patterns(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             "belief", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0))))
 
 
-def context_spans(based: DataFrame) -> DataFrame:
-    """(key, found): identifiers after trusted patterns, outside of the spans in ``base``."""
-    hits = based.select("key", "text", "base", F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)).alias("hits"))
-    free = F.filter(located(F.col("text"), F.col("hits"), IDENTIFIER, FOUND_KIND), lambda s: ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    spans = hits.select("key", F.explode(F.concat("base", free)).alias("span"))
-    seen = materialize(spans.select(
-        "key", F.col("span.start").alias("start"), F.rtrim(F.col("span.value"), F.lit(".,;:!?)")).alias("value"),
-        (F.col("span.kind") != FOUND_KIND).alias("seed"), F.explode("span.context").alias("pattern")), "contexts")
+def context_spans(found: DataFrame) -> DataFrame:
+    """(key, found): of the ``others``, those after trusted patterns that share no character with a span in ``base``."""
+    spans = found.select("key", F.explode(F.concat("base", "others")).alias("s")).select(
+        "key", "s.start", "s.end", "s.value", "s.context", (F.col("s.kind") != FOUND_KIND).alias("seed")).distinct()
+    text = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = F.max(F.when(F.col("seed"), F.col("end"))).over(text.orderBy("start", F.desc("seed")))
+    next_seed = F.min(F.when(F.col("seed"), F.col("start"))).over(text.orderBy(F.desc("start")))
+    free = spans.select("*", F.coalesce(covered > F.col("start"), F.lit(False)).alias("after"),
+                        F.coalesce(next_seed < F.col("end"), F.lit(False)).alias("before")).where("seed OR NOT (after OR before)")
+    seen = materialize(free.select("key", "start", F.rtrim("value", F.lit(".,;:!?)")).alias("value"), "seed",
+                                   F.explode("context").alias("pattern")), "contexts")
     links = materialize(seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-links")
-    found = seen.where("NOT seed").join(trusted_patterns(links), "pattern").select("key", "start", "value").distinct()
+    trusted = seen.where("NOT seed").join(trusted_patterns(links), "pattern").select("key", "start", "value").distinct()
     span = F.struct(F.lit(FOUND_KIND).alias("kind"), "start", (F.col("start") + F.length("value")).alias("end"))
-    return materialize(found.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("found")), "found")
+    return materialize(trusted.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("found")), "found")
 
 
 def _places(spans: Column) -> Column:
@@ -157,9 +187,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Spans are ``kind:start:end`` in code points, by kind and place. A null text counts as empty, repeated
     rows come back as often as they occur, and other columns are ignored.
     """
-    based = with_base_spans(_keyed(documents))
-    slim = based.select("doc_id", "key", _places(F.col("base")).alias("base"))
-    joined = slim.join(context_spans(based), "key", "left")
+    rows = materialize(searched(_keyed(documents)).drop("text"), "personal-data")
+    joined = rows.select("doc_id", "key", _places(F.col("base")).alias("base")).join(context_spans(rows), "key", "left")
     everything = F.concat("base", F.coalesce("found", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
     return joined.select("doc_id", *map(_count, PATTERNS), F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                          _listed(everything).alias("spans"))
@@ -170,25 +199,31 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     ``n_chars``, if there, is counted anew. Null texts stay null; all other columns stay as they are.
     """
-    found = context_spans(with_base_spans(_keyed(documents)))
     rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    based = with_base_spans(rows.withColumn("key", F.xxhash64("doc_id", "text"))).join(found, "key", "left")
+    found = materialize(searched(rows.withColumn("key", F.xxhash64("doc_id", "text"))), "personal-data")
     spans = F.array_sort(F.concat(_places(F.col("base")), F.coalesce("found", F.array().cast(
         "array<struct<kind:string,start:int,end:int>>"))), lambda a, b: a["start"] - b["start"])
 
-    def keep(state: Column, s: Column) -> Column:
-        part = F.struct(state["upto"].alias("from"), F.greatest(s["start"], state["upto"]).alias("start"), s["kind"].alias("kind"))
-        grown = F.struct(s["end"].alias("upto"), F.concat(state["parts"], F.array(part)).alias("parts"))
-        return F.when(s["end"] <= state["upto"], state).otherwise(grown)
-
-    none = F.struct(F.lit(0).alias("upto"), F.array().cast("array<struct<from:int,start:int,kind:string>>").alias("parts"))
-    cut = based.select("row", "text", F.aggregate(spans, none, keep).alias("cut"))
-    text = F.col("text")
-    masked = F.concat(F.array_join(F.transform("cut.parts", lambda p: F.concat(
-        F.substring(text, p["from"] + 1, p["start"] - p["from"]), F.lit("<"), F.upper(p["kind"]), F.lit(">"))), ""),
-        F.substring(text, F.col("cut.upto") + 1, F.length(text)))
-    changed = F.when(F.size("cut.parts") > 0, masked).otherwise(F.col("row.text"))
-    out = cut.select("row", changed.alias("masked"))
+    def uncovered(ordered: Column) -> Column:
+        """The spans that reach beyond all spans before them, and where these end."""
+        kept = F.zip_with(ordered, running(F.transform(ordered, lambda s: s["end"]), F.greatest), lambda s, upto: F.when(
+            s["end"] > upto, F.struct(upto.alias("upto"), F.greatest(s["start"], upto).alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.filter(kept, lambda s: s.isNotNull())
+
+    def masked(text: Column, cuts: Column) -> Column:
+        def between(parts: Column, start: Column, end: Column) -> Column:
+            first = F.floor(start / PART).cast("int")
+            near = F.array_join(F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1), "")
+            return F.substring(near, start - first * PART + 1, end - start)
+
+        return bound(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)), lambda parts: F.concat(
+            F.array_join(F.transform(cuts, lambda c: F.concat(
+                between(parts, c["upto"], c["start"]), F.lit("<"), F.upper(c["kind"]), F.lit(">"))), ""),
+            between(parts, F.element_at(cuts, -1)["end"], F.length(text))))
+
+    cuts = found.join(context_spans(found), "key", "left").select("row", "text", bound(spans, uncovered).alias("cuts"))
+    changed = F.when(F.size("cuts") > 0, bound(F.col("cuts"), lambda c: masked(F.col("text"), c))).otherwise(F.col("row.text"))
+    out = cuts.select("row", changed.alias("masked"))
     return out.select(*[
         F.col("masked").alias(c) if c == "text" else
         F.length("masked").cast(documents.schema[c].dataType).alias(c) if c == "n_chars" else F.col("row")[c].alias(c)

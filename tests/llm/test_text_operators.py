@@ -174,3 +174,17 @@ def test_license_places_equal_brute_force(documents, no_documents):
         if r["doc_id"] == 12:
             assert r["labels"] == "mit,reserved"
     assert licenses.scan_licenses(no_documents).count() == 0
+
+
+def test_long_texts_full_of_numbers_are_searched_in_proportion(spark):
+    # Made-up texts with tens of thousands of hits each; some hits touch each other.
+    forms = ["12 345, ", "1.2.3.4 ", "a@b.cd_", "77+1 555 010 0199 x ", "A1234-77 "]
+    texts = {i: form * (150_000 // len(form)) for i, form in enumerate(forms)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    for r in personal_data.find_personal_data(docs).collect():
+        expected = ",".join(f"{k}:{m.start()}:{m.end()}" for k, (p, ok) in KINDS.items() if not (k == "email" and r["doc_id"] != 2)
+                            for m in re.finditer(p, texts[r["doc_id"]]) if ok(m[0]))
+        assert r["base_sha256"] == hashlib.sha256(expected.encode()).hexdigest()
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[0] == texts[0] and masked[1] == "<IP> " * 18_750 and masked[2].startswith("<EMAIL><EMAIL>")
+    assert masked[3] == "77<PHONE> x " * 7_500
