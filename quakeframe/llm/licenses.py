@@ -1,18 +1,16 @@
 """Find licence notices in whole texts with a positional index of their words.
 
 Three phrases are always reported where their words stand next to each other. Beyond them, texts are
-compared with known notices, whose words are all indexed with their positions. Of each text, the notice words
-that are rarest in the corpus are looked up, and always those that lead to a key phrase. Each points to the
-place where the notice would begin. If other words of the notice stand where they should from there, and one of
-its key phrases is in it, the text gets the notice's label. So a key phrase is found whatever the other texts
-hold. Only built-in functions are used, and texts are read where they lie.
+compared with known notices, short names and longer passages. Each notice is indexed by its words that are rarest among
+all notices, with their positions. Every such word of a text points to the places where notices would begin. A notice is
+considered where enough of its rare words point to the same place, and reported if its key phrase follows from there. So a
+long notice isn't taken for granted because of its key phrase alone, and no label depends on what other texts hold.
+Only built-in functions are used, and texts are read where they lie.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-from operator import and_, or_
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +23,24 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases reported wherever they occur, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: (label, words of the notice, key phrases of which one must be there).
+#: (label, words of the notice, key phrase that must be in it).
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", ["apache license"]),
-    ("mit", "released under the mit license", ["mit license"]),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ["hereby granted free of charge"]),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ["source and binary forms"]),
-    ("gpl", "licensed under the gnu general public license version 3", ["gnu general public license"]),
-    ("lgpl", "under the terms of the gnu lesser general public license", ["lesser general public license"]),
-    ("agpl", "under the terms of the gnu affero general public license", ["affero general public license"]),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license", ["creative commons attribution"]),
-    ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
-    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
-    ("public-domain", "free and unencumbered software released into the public domain", ["public domain"]),
+    ("apache-2.0", "apache license", "apache license"),
+    ("mit", "mit license", "mit license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("gpl", "gnu general public license", "gnu general public license"),
+    ("lgpl", "lesser general public license", "lesser general public license"),
+    ("agpl", "affero general public license", "affero general public license"),
+    ("mpl-2.0", "mozilla public license", "mozilla public license"),
+    ("cc-by", "creative commons attribution", "creative commons attribution"),
+    ("cc-by-nc", "cc by nc", "cc by nc"),
+    ("cc-by-sa", "cc by sa", "cc by sa"),
+    ("public-domain", "public domain", "public domain"),
 ]
 
-#: Rarest notice words of each text that are looked up, and how many words of a notice must stand in place.
-RARE_WORDS = 3
+#: Each notice is indexed by so many of its words, and this many of them (or all, if fewer) must stand in place.
+RARE_WORDS = 4
 WORDS_IN_PLACE = 2
 
 
@@ -73,56 +71,40 @@ def phrase_starts(words: Column, phrase: str) -> Column:
     return F.when(all_there, found).otherwise(F.array().cast("array<int>"))
 
 
-def rare_words(words: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of each word of the notices, over all texts."""
-    vocabulary = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
-    known = F.array(*map(F.lit, vocabulary))
-    n = F.count("*")
-    rows = words.select(F.explode(F.concat(F.array_intersect("words", known), F.array(F.lit("")))).alias("word")).groupBy(
-        "word").agg(n.alias("n")).collect()  # one row per word of the vocabulary at most
-    seen = {r["word"]: r["n"] for r in rows}
-    return {w: math.log((seen.get("", 0) + 1) / (seen.get(w, 0) + 1)) for w in vocabulary}
+def rare_words(notices: list[tuple[str, str, str]]) -> list[list[tuple[int, str]]]:
+    """(position, word) of each notice's rarest words: those in the fewest notices, and of these the longest."""
+    found_in = Counter(w for _, notice, _ in notices for w in set(notice.split()))
+    return [sorted(enumerate(notice.split()), key=lambda t: (found_in[t[1]], -len(t[1]), t))[:RARE_WORDS] for _, notice, _ in notices]
 
 
-def notice_matches(words: Column, idf: dict[str, float]) -> Column:
+def notice_matches(words: Column) -> Column:
     """Notices in a text: array of (label, share of the notice's words that stand in place)."""
     notices, postings = [], {}
-    for n, (label, notice, keys) in enumerate(NOTICES):
-        terms = notice.split()
-        for at, word in enumerate(terms):
+    for n, ((label, notice, key), rare) in enumerate(zip(NOTICES, rare_words(NOTICES))):
+        for at, word in rare:
             postings.setdefault(word, []).append((n, at))
-        notices.append(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, terms)).alias("terms"),
-                                F.lit(rf"\b(?:{'|'.join(keys)})\b").alias("keys")))
-    table = F.array(*notices)
+        notices.append(F.struct(
+            F.lit(label).alias("label"), F.array(*map(F.lit, notice.split())).alias("terms"), F.lit(f" {key} ").alias("key"),
+            F.array(*[F.struct(F.lit(at).alias("at"), F.lit(word).alias("word")) for at, word in rare]).alias("rare")))
+    table, indexed = F.array(*notices), F.array(*map(F.lit, postings))
     index = F.create_map(*[x for word, at in postings.items() for x in (
         F.lit(word), F.array(*[F.struct(F.lit(n).alias("notice"), F.lit(i).alias("at")) for n, i in at]))])
-    by_rarity = sorted(postings, key=lambda w: (-idf[w], w))
-    phrases = [sorted(key.split(), key=by_rarity.index) for _, _, keys in NOTICES for key in keys]
 
-    # A key phrase stands nowhere without its rarest word, so that one word finds all its places.
-    rare = F.slice(F.array_intersect(F.array(*map(F.lit, by_rarity)), words), 1, RARE_WORDS)
-    looked_up = F.array_union(rare, F.array(*[F.lit(w) for w in sorted({phrase[0] for phrase in phrases})]))
-    possible = reduce(or_, [reduce(and_, [F.array_contains(words, w) for w in phrase]) for phrase in phrases])
-
-    def candidates(word: Column, i: Column) -> Column:
-        return F.transform(F.element_at(index, word), lambda p: F.struct(
-            F.get(table, p["notice"]).alias("notice"), (i - p["at"]).alias("start")))
+    def starts(word: Column, i: Column) -> Column:
+        return F.when(F.array_contains(indexed, word), F.transform(F.element_at(index, word), lambda p: F.struct(
+            F.get(table, p["notice"]).alias("notice"), (i - p["at"]).alias("start"))))
 
     def checked(c: Column) -> Column:
-        terms = c["notice"]["terms"]
+        terms, rare = c["notice"]["terms"], c["notice"]["rare"]
+        in_place = F.size(F.filter(rare, lambda r: F.get(words, c["start"] + r["at"]) == r["word"]))
+        part = F.concat(F.lit(" "), F.array_join(F.slice(words, F.greatest(c["start"], F.lit(0)) + 1, F.size(terms)), " "), F.lit(" "))
         same = F.size(F.filter(F.transform(terms, lambda t, k: F.get(words, c["start"] + k) == t), lambda x: x))
-        part = F.array_join(F.slice(words, F.greatest(c["start"], F.lit(0)) + 1, F.size(terms)), " ")
-        return F.when(F.regexp_like(part, c["notice"]["keys"]) & (same >= WORDS_IN_PLACE),
+        return F.when((in_place >= F.least(F.size(rare), F.lit(WORDS_IN_PLACE))) & F.contains(part, c["notice"]["key"]),
                       F.struct(c["notice"]["label"].alias("label"), (same / F.size(terms)).alias("share")))
 
-    def matches(chosen: Column) -> Column:
-        found = F.filter(F.transform(words, lambda word, i: F.when(F.array_contains(chosen, word), candidates(word, i))),
-                         lambda x: x.isNotNull())
-        return F.filter(F.transform(F.flatten(found), checked), lambda m: m.isNotNull())
-
-    # The chosen words are bound once per text by an array of one element, or of none if no key phrase can be there.
-    chosen = F.when(possible, F.array(looked_up)).otherwise(F.array().cast("array<array<string>>"))
-    return F.flatten(F.transform(chosen, matches))
+    found = F.flatten(F.filter(F.transform(words, starts), lambda x: x.isNotNull()))
+    matches = F.filter(F.transform(found, checked), lambda m: m.isNotNull())
+    return F.when(F.arrays_overlap(words, indexed), matches).otherwise(F.array().cast("array<struct<label:string,share:double>>"))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -133,11 +115,10 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     and empty texts have no words. Repeated rows stay, and other columns are ignored.
     """
     words = documents.select("doc_id", words_of(F.col("text")).alias("words"))
-    idf = rare_words(words)
     starts = {label: phrase_starts(F.col("words"), phrase) for phrase, label in PHRASES.items()}
     found = words.select("doc_id", F.size("words").cast("long").alias("n_words"),
                          F.struct(*[c.alias(label) for label, c in starts.items()]).alias("base"),
-                         notice_matches(F.col("words"), idf).alias("notices"))
+                         notice_matches(F.col("words")).alias("notices"))
     places = F.concat(*[F.col("base")[label] for label in starts])
     base = F.filter(F.array(*[F.when(F.size(F.col("base")[label]) > 0, label) for label in starts]), lambda x: x.isNotNull())
     every = F.array_distinct(F.concat(base, F.transform("notices", lambda m: m["label"])))

@@ -88,7 +88,7 @@ def search_trees(query: Node, data: Node, best: BestScores, ids: np.ndarray, vec
     """Compare all pairs below two nodes, closest children first, except those that the bound rules out."""
     reach = (query.centre @ data.centre + query.radius * np.linalg.norm(data.centre)
              + data.radius * np.linalg.norm(query.centre) + query.radius * data.radius)
-    if reach * (1 + 1e-9) + 1e-6 < best.worst(query.rows):
+    if reach + 1e-9 * abs(reach) + 1e-6 < best.worst(query.rows):
         return
     if data.children and (data.radius >= query.radius or not query.children):
         for child in sorted(data.children, key=lambda c: -float(query.centre @ c.centre)):

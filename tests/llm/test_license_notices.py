@@ -15,3 +15,18 @@ def test_labels_do_not_depend_on_other_texts(spark):
         found = {r["doc_id"]: r for r in licenses.scan_licenses(docs).where("doc_id >= 0").collect()}
         assert [found[i]["labels"] for i in range(len(notices))] == list(notices.values())
         assert found[8]["score"] == 1
+
+
+def test_long_notices_need_their_rare_words_in_place(spark, monkeypatch):
+    # Made-up sentences: a whole notice, one with a changed word, and its key phrase in another sentence.
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    texts = [notice, notice.replace("without", "w/o"), "We keep source and binary forms apart.", "forms source and binary redistribution"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+
+    def labels():
+        return [r["labels"] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+
+    assert labels() == ["bsd", "bsd", "", ""]
+    monkeypatch.setattr(licenses, "WORDS_IN_PLACE", 0)
+    monkeypatch.setattr(licenses, "rare_words", lambda notices: [[(i, w) for i, w in enumerate(n.split())] for _, n, _ in notices])
+    assert labels() == ["bsd", "bsd", "bsd", ""]
