@@ -7,7 +7,8 @@ an edge already kept leads closer to its target. The shards' adjacency lists are
 The search for a vector starts at its shard's medoid and walks greedily to the best neighbour. From there, and from
 the vector's own edges, it expands over everything within range until nothing new is found. All
 cosines are computed in double precision, so no link is below the limit. A sample of vectors is then
-compared with all others; if too few of their links were found, the search is repeated with more overlap.
+compared with all others. If too few of their links were found, the vectors of each shard are compared directly, and
+then again with more overlap. At the latest, this ends when every pair was compared.
 
 Equal vectors are searched once and counted as often as they occur. A shard that is too large for a task, such
 as one around a third of all vectors, is dealt out in parts, and every pair of parts is searched.
@@ -81,7 +82,7 @@ def pruned_edges(x: np.ndarray) -> np.ndarray:
             break
         target = pool[np.arange(n), pick]
         edges[open_, k] = target[open_]
-        to_target = 2 - 2 * np.take_along_axis(close[target], pool, 1)
+        to_target = 2 - 2 * close[target[:, None], pool]
         to_target[pool == target[:, None]] = 0
         gap[PRUNING**2 * to_target <= gap] = np.inf
     return edges
@@ -137,15 +138,19 @@ def _smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def centres_for(n: int) -> int:
+    return min(MAX_CENTRES, max(1, -(-n // SHARD_VECTORS)))
+
+
 def shard_members(points: DataFrame, overlap: int) -> DataFrame:
     """(shard, a, b, part, shards, id, copies, vector): each vector in its ``overlap`` nearest shards.
 
     ``shards`` lists them, the vector's home first. ``a`` and ``b`` name the pair of parts to search together; a shard of normal size has one part.
     """
     n = points.count()
-    sample = points.select("vector").limit(FIT_VECTORS).toPandas()["vector"]
+    sample = points.orderBy(F.xxhash64("id")).select("vector").limit(FIT_VECTORS).toPandas()["vector"]
     sample = _matrix(sample) if n else np.ones((1, 1))
-    centres = fit_centres(sample, min(MAX_CENTRES, max(1, -(-n // SHARD_VECTORS))))
+    centres = fit_centres(sample, centres_for(n))
     overlap = min(overlap, len(centres))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,8 +169,19 @@ def shard_members(points: DataFrame, overlap: int) -> DataFrame:
         "shard", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "shards", "id", "copies", "vector")
 
 
-def find_links(points: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
-    """(id, links, to): linked vectors of each vector, copies included, and a vector that it reaches."""
+def all_in_range(x: np.ndarray, home: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (query, row) with at least ``min_cosine``, the queries being the rows in ``home``."""
+    near = x[home] @ x.T >= min_cosine
+    near[np.arange(len(home)), home] = False
+    query, row = np.nonzero(near)
+    return home[query], row
+
+
+def find_links(points: DataFrame, min_cosine: float, overlap: int, exact: bool = False) -> DataFrame:
+    """(id, links, to): linked vectors of each vector, copies included, and a vector that it reaches.
+
+    The vectors of a shard are searched over the graph, or all compared if ``exact``.
+    """
     members = materialize(shard_members(points, overlap), "members")
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
@@ -191,7 +207,7 @@ def find_links(points: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
         home = np.nonzero(shards[:, 0] == shard)[0]
         if not len(home):
             return pd.DataFrame({"id": ids[:0], "links": ids[:0], "to": ids[:0]})
-        query, row = links_in_range(x, edges, home, min_cosine)
+        query, row = all_in_range(x, home, min_cosine) if exact else links_in_range(x, edges, home, min_cosine)
         linked = np.zeros((len(ids), len(ids)), dtype=bool)
         for i in range(0, len(query), PAIRS_AT_ONCE):
             q, r = query[i:i + PAIRS_AT_ONCE], row[i:i + PAIRS_AT_ONCE]
@@ -275,13 +291,13 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_recall: fl
     points = materialize(valid.groupBy("h1", "h2").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first(unit).alias("vector")), "vectors")
 
-    search, overlap = points.select("id", "copies", "vector"), OVERLAP
+    search, overlap, exact = points.select("id", "copies", "vector"), OVERLAP, False
     while True:
-        links = find_links(search, min_cosine, overlap)
+        links = find_links(search, min_cosine, overlap, exact)
         groups = connected_components(links.select(F.col("id").alias("src"), F.col("to").alias("dst"))).toDF("id", "component")
-        if overlap >= MAX_CENTRES or audit_recall(search, links, groups, min_cosine) >= min_recall:
+        if exact and overlap >= centres_for(search.count()) or audit_recall(search, links, groups, min_cosine) >= min_recall:
             break
-        overlap *= 2
+        exact, overlap = True, 2 * overlap if exact else overlap
     labels = points.select("h1", "h2", "id", "copies").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
         groups, "id", "left").select(F.col("h1"), F.col("h2"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                      F.coalesce("component", "id").alias("component_id"))

@@ -9,7 +9,6 @@ text is flagged as ambiguous when the runner-up is about as close.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ FIT_TEXTS = 3000
 CLEAR_SCORE = 0.6
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_features(text: str) -> np.ndarray:
@@ -125,7 +123,7 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     @F.pandas_udf(schema)
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if model and t is not None and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if model and t is not None and any(map(str.isalpha, t))]
         if known:
             at, p = model.decode(np.stack([ngram_features(texts.iloc[i]) for i in known]))
             names[known], scores[known] = np.array(model.languages, dtype=object)[at], p

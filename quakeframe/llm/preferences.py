@@ -49,7 +49,7 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     is left of them. Rows with another side are ignored, and so are other columns.
     """
     rows = turns.where("side IN ('chosen', 'rejected')").select(
-        "pair_id", "side", "turn", F.coalesce("role", F.lit("user")).alias("role"), _clean(F.col("text")).alias("text")).distinct()
+        "pair_id", "side", "turn", _clean(F.coalesce("role", F.lit("user"))).alias("role"), _clean(F.col("text")).alias("text")).distinct()
 
     def side(name: str) -> Column:
         listed = F.sort_array(F.collect_list(F.when(F.col("side") == name, F.struct("turn", "role", "text"))))

@@ -15,19 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)"
-PAGE = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]+)"
+PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 
 #: No valid host name is longer.
 MAX_HOST = 253
 
 
 def url_rules(url: Column) -> Column:
-    """Rules that would cover a URL: ``host/path`` without query, the host, and each domain above it."""
+    """Rules that would cover a URL: ``host/path`` without port and query, the host, and each domain above it."""
     host = F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit("."))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    page = F.regexp_extract(url, PAGE, 1)
-    exact = F.concat(F.lower(F.substring_index(page, "/", 1)), F.substr(page, F.length(F.substring_index(page, "/", 1)) + 1))
+    exact = F.concat(host, F.regexp_extract(url, PATH, 1))
     return F.when(F.length(host).between(1, MAX_HOST), F.array_distinct(F.concat(F.array(exact), domains))).otherwise(
         F.array().cast("array<string>"))
 
@@ -36,8 +35,11 @@ def validity(entries: DataFrame) -> DataFrame:
     """(rule, category, valid_from, valid_to) from dated entries; an open interval has a null end.
 
     Entries of one rule and category at the same moment count once, and a removal wins over an addition.
+    Capitals in a rule's host make no difference.
     """
-    moments = entries.where("rule IS NOT NULL AND at IS NOT NULL").groupBy("rule", "category", "at").agg(
+    host = F.substring_index("rule", "/", 1)
+    rule = F.concat(F.lower(host), F.substr("rule", F.length(host) + 1)).alias("rule")
+    moments = entries.where("rule IS NOT NULL AND at IS NOT NULL").select(rule, "category", "action", "at").groupBy("rule", "category", "at").agg(
         F.min(F.col("action") == "add").alias("added"))
     by_time = Window.partitionBy("rule", "category").orderBy("at")
     return moments.withColumn("valid_to", F.lead("at").over(by_time)).where("added").select(

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakeframe.llm.tables import corpus
+from quakeframe.session import materialize
 
 #: Queries searched per pass over the vectors, at most about twice as many (64 numbers each: 16 MB).
 BLOCK_QUERIES = 32_768
@@ -127,7 +128,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     first = rows.limit(FIRST_VECTORS).toPandas().drop_duplicates("vec_id")
     first_ids, first_vectors = first["vec_id"].to_numpy("int64"), _matrix(first["vector"], width)
     result = "query_id long, vec_id long, score double"
-    found = vectors.sparkSession.createDataFrame([], result)
+    found = vectors.sparkSession.createDataFrame([], result)  # one block of queries is finished before the next one begins
     for block in range(blocks):
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas().drop_duplicates("vec_id")
         ids, points = asked["vec_id"].to_numpy("int64"), _matrix(asked["vector"], width)
@@ -147,7 +148,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
             query, place = np.nonzero(best.scores > -np.inf)
             yield pd.DataFrame({"query_id": query_ids[query], "vec_id": best.found[query, place], "score": best.scores[query, place]})
 
-        found = found.unionByName(rows.mapInPandas(search, result))
+        found = found.unionByName(materialize(rows.mapInPandas(search, result), "best-scores"))
+        held.destroy()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

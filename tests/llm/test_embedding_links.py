@@ -30,11 +30,26 @@ def test_missed_pairs_widen_the_search(spark, monkeypatch, dense):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     search = embedding_duplicates.find_links
 
-    def narrow(points, min_cosine, overlap):
-        links = search(points, min_cosine, overlap)
-        return links.where(f"id < {dense}") if overlap == embedding_duplicates.OVERLAP else links
+    def narrow(points, min_cosine, overlap, exact):
+        links = search(points, min_cosine, overlap, exact)
+        return links if exact else links.where(f"id < {dense}")
 
     monkeypatch.setattr(embedding_duplicates, "find_links", narrow)
     monkeypatch.setattr(embedding_duplicates, "AUDITED", 16)
     rows = {r["vec_id"]: r["n_links"] for r in embedding_duplicates.near_duplicates(table).collect()}
     assert [rows[dense + i] for i in (0, 1, 2, 400, 401, 402, 3)] == [1] * 6 + [0]
+
+
+def test_links_are_found_whatever_the_graph_finds(spark, monkeypatch):
+    # Many shards and parts, and a search over the graph that finds nothing.
+    monkeypatch.setattr(embedding_duplicates, "links_in_range", lambda *_: (np.empty(0, int), np.empty(0, int)))
+    monkeypatch.setattr(embedding_duplicates, "SHARD_VECTORS", 60)
+    monkeypatch.setattr(embedding_duplicates, "PART_VECTORS", 50)
+    rng = np.random.default_rng(8)
+    spread = rng.normal(size=(250, 16))
+    vectors = np.concatenate([spread, spread[:120] + rng.normal(size=(120, 16)) * 0.05])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    found = np.array([r["n_links"] for r in embedding_duplicates.near_duplicates(table).orderBy("vec_id").collect()])
+    assert (found <= true).all() and found.sum() >= 0.9 * true.sum() > 100

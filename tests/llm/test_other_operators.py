@@ -35,6 +35,13 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_keeps_smaller_ids_among_equal_negative_scores(spark):
+    # Made-up vectors whose scores are all the same large negative number.
+    rows = [(0, [-4096.0, 0.0])] + [(i, [1.0, float(i % 3)]) for i in range(300, 0, -1)]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 0, k=20)
+    assert [(r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(i, -4096.0) for i in range(1, 21)]
+
+
 def test_embedding_links_equal_brute_force(spark):
     good, table = _vectors(spark)
     rows = {r["vec_id"]: r for r in embedding_duplicates.near_duplicates(table).collect()}
@@ -70,7 +77,7 @@ def test_captures_are_judged_by_the_lists_of_their_time(spark):
 
     entries = spark.createDataFrame([
         ("bad.example", "spam", "add", day(10)), ("bad.example", "spam", "remove", day(100)), ("bad.example", "spam", "add", day(200)),
-        ("a.bad.example/x", "malware", "add", day(50)), (None, "spam", "add", day(0)), ("bad.example", "spam", "add", day(10)),
+        ("a.bad.example/x", "malware", "add", day(50)), (None, "spam", "add", day(0)), ("Bad.Example", "spam", "add", day(10)),
     ], "rule string, category string, action string, at timestamp")
     page = "https://u:p@A.Bad.example:80/x?q=1"
     times = {1: 9, 2: 10, 3: 60, 4: 100, 5: 250}
@@ -78,5 +85,5 @@ def test_captures_are_judged_by_the_lists_of_their_time(spark):
         (6, "http://notbad.example/", day(60)), (7, None, day(60)), (8, page, None), (9, "no url", day(60)), (9, "no url", day(60))]
     captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
     got = {r["page_id"]: r["categories"] for r in url_lists.judge_captures(captures, entries).collect()}
-    assert got == {1: "", 2: "spam", 3: "malware,spam", 4: "", 5: "spam", 6: "", 7: "", 8: "", 9: ""}
+    assert got == {1: "", 2: "spam", 3: "malware,spam", 4: "malware", 5: "malware,spam", 6: "", 7: "", 8: "", 9: ""}
     assert url_lists.judge_captures(captures.limit(0), entries).count() == 0

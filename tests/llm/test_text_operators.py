@@ -153,6 +153,8 @@ def test_language_accuracy_on_held_out_documents(spark, sf01, documents):
     odd = {r["doc_id"]: r for r in language.identify(documents, language.fit_languages(documents)).collect()}
     assert [odd[i]["lang_pred"] for i in (0, 1, 2, 3, 14)] == ["und", "und", "und", "en", "und"]
     assert {r["lang_pred"] for r in language.identify(documents, None).collect()} == {"und"}
+    signs = documents.limit(3).withColumn("text", F.lit("² ½ ① Ⅷ 12_"))
+    assert {r["lang_pred"] for r in language.identify(signs, language.fit_languages(documents)).collect()} == {"und"}
 
 
 def test_codewords_differ_in_many_bits():
