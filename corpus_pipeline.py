@@ -13,8 +13,6 @@ from quakeframe.llm import language, mixing, packing, personal_data, simhash
 from quakeframe.llm.tables import corpus
 from quakeframe.session import materialize
 
-#: No source is repeated more often than this to balance the mix.
-MAX_EPOCHS = 1.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources; every document stays at least once."""
-    return mixing.mix_sources(docs, max_epochs=MAX_EPOCHS).select(*docs.columns)
+    return mixing.mix_sources(docs).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
