@@ -14,7 +14,6 @@ from quakeframe.llm.tables import corpus
 from quakeframe.session import materialize
 
 
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language is undetermined or ambiguous.
 

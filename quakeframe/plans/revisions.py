@@ -5,54 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakeframe.operators.upsert import live_events, merge_batch
 from quakeframe.plans.catalog import CURRENT_SQL
 from quakeframe.plans.common import table
-from quakeframe.schemas import CATALOG_EVENTS
 from quakeframe.session import new_run_dir
-from quakeframe.sinks.versioned import committed_tags, read_current, remove_version, write_version
-
-
-def apply_batch(spark: SparkSession, state_root: str, batch: DataFrame, tag: str | None = None) -> str:
-    """Merge one batch into the stored table by event_id and commit the result as its new version.
-
-    The rows are shuffled by event_id, so the work spreads over as many tasks as the table needs. A
-    failed batch leaves the previous version current. Returns the new version's folder.
-    """
-    stored = read_current(spark, state_root, CATALOG_EVENTS)
-    return write_version(merge_batch(stored, batch), state_root, tag=tag)
-
-
-def current_events(spark: SparkSession, state_root: str) -> DataFrame:
-    """The stored table of current events, retractions removed."""
-    return live_events(read_current(spark, state_root, CATALOG_EVENTS))
+from quakeframe.sinks.runlog import finished_items, record_finished
+from quakeframe.sinks.upserts import CurrentEvents
 
 
 def merge_revisions(spark: SparkSession, tables_dir: str, state_root: str | None = None,
-                    batch_format: str = "yyyy-MM") -> DataFrame:
-    """Apply the feed in batches (default: one per calendar month of ``updated``).
+                    batch_format: str = "yyyy-MM", batches_per_job: int = 24) -> DataFrame:
+    """Apply the feed in batches (default: one per calendar month of ``updated``) and return the current events.
 
-    Batches already recorded as applied are skipped, so a restart resumes with
-    the next one; re-applying a batch changes nothing. Returns the current
-    events, retractions removed.
+    Batches are written side by side, ``batches_per_job`` at a time, and recorded once they are stored. A restart goes
+    on with the next batch, and applying a batch again changes nothing. Retracted events are left out.
     """
     state_root = state_root or new_run_dir(spark, "current-events")
     feed = table(spark, tables_dir, "catalog_events")
-    batch_key = F.date_format("updated", batch_format)
-    # The batch keys are calendar months: a few dozen short strings, never rows.
-    keys = feed.groupBy(batch_key.alias("key")).agg(F.min("updated").alias("first"), F.max("updated").alias("last")).where(
-        "key IS NOT NULL").orderBy("key").collect()
-    done, replaced = committed_tags(spark, state_root), None
-    for key, first, last in keys:
-        if key not in done:
-            # The range of publication times reaches the scan, which then skips other months' row groups.
-            batch = feed.filter(F.col("updated").between(
-                F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")) & (batch_key == key))
-            version = apply_batch(spark, state_root, batch, tag=key)
-            if replaced:
-                remove_version(spark, replaced)
-            replaced = version
-    return current_events(spark, state_root)
+    batch = F.date_format("updated", batch_format)
+    # One row per batch: a few dozen calendar periods.
+    periods = feed.groupBy(batch.alias("key")).agg(F.min("updated").alias("first"), F.max("updated").alias("last")).where("key IS NOT NULL")
+    done, current = finished_items(spark, f"{state_root}/applied"), CurrentEvents(spark, state_root)
+    todo = [p for p in periods.orderBy("key").collect() if p["key"] not in done]
+    for i in range(0, len(todo), batches_per_job):
+        part = todo[i:i + batches_per_job]
+        # The range of publication times reaches the scan, which then skips other periods' row groups.
+        first, last = min(p["first"] for p in part), max(p["last"] for p in part)
+        rows = feed.filter(F.col("updated").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+        current.add(rows.withColumn("_batch", batch).filter(F.col("_batch").isin([p["key"] for p in part])))
+        record_finished(spark, f"{state_root}/applied", {p["key"]: 0 for p in part})
+    return current.read()
 
 
 # Reference SQL (DuckDB dialect): the merged table equals the current catalog.

@@ -59,15 +59,15 @@ def quarantine(landed: DataFrame) -> DataFrame:
     """Rows that fail validation, unchanged, with the first failing check as ``reason``.
 
     Checks in order: 'datetime' (text not in the landed format or impossible),
-    'date' (date text differs from datetime's date), 'number' (a non-empty number
-    that does not parse, or a non-integral significance), 'range' (coordinates
+    'date' (date text differs from datetime's date), 'number' (a non-empty number, blanks
+    included, that does not parse, or a non-integral significance), 'range' (coordinates
     outside the globe), 'file' (the object key's year and month differ from the
     datetime's).
     """
     ts = parse_datetime("datetime")
 
     def bad_number(c: str, integral: bool = False):
-        present = F.trim(F.col(c)) != ""
+        present = F.col(c) != ""
         parsed = parse_integral(c) if integral else parse_decimal(c)
         return present & parsed.isNull()
 

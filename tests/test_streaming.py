@@ -1,12 +1,16 @@
 """Streaming jobs fed in many micro-batches and restarted half-way; drained results equal batch SQL."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quakeframe.plans import common as catalog
 from quakeframe.plans import revisions
-from quakeframe.streaming import jobs
+from quakeframe.sinks.upserts import CurrentEvents
+from quakeframe.streaming import alerts, jobs
+from quakeframe.schemas import CATALOG_EVENTS
 from tests.compare import assert_same
 
 
@@ -58,6 +62,54 @@ def test_drained_stream_equals_batch(spark, sf01, duck01, tmp_path, name, job, t
     assert_same(result, duck01, getattr(jobs, name.upper() + "_SQL"))
 
 
+def _log_rows(spark, out):
+    return spark.read.parquet(f"{out}/alerts").count()
+
+
+@pytest.mark.parametrize("key", ["updated", "datetime", "magnitude"])
+def test_alerts_do_not_depend_on_the_order_of_deliveries(spark, sf01, duck01, tmp_path, key):
+    out = str(tmp_path / "out")
+
+    def run(source):
+        return alerts.stream_quake_alerts(spark, sf01, out_root=out, source_dir=source, file_glob=None)
+
+    assert_same(_two_phase(tmp_path, sf01, "catalog_events", key, run), duck01, alerts.STREAM_QUAKE_ALERTS_SQL)
+    # Delivering everything again changes no alert and logs none.
+    before = _log_rows(spark, out)
+    pq.write_table(pq.read_table(f"{sf01}/catalog_events.parquet"), tmp_path / "source" / "again.parquet")
+    assert_same(run(str(tmp_path / "source")), duck01, alerts.STREAM_QUAKE_ALERTS_SQL)
+    assert _log_rows(spark, out) == before
+
+
+def test_an_alert_is_withdrawn_and_moves_with_its_event(spark, tmp_path):
+    # Made-up versions: an earlier one arrives late and lies in another box, then the event is retracted.
+    spark.createDataFrame([("A", 0.0, 0.0, 10.0, 10.0), ("B", 20.0, 0.0, 30.0, 10.0)],
+                          "country string, sw_lat double, sw_lon double, ne_lat double, ne_lon double").write.parquet(
+        str(tmp_path / "tables" / "country_boxes.parquet"))
+    template = spark.createDataFrame([], CATALOG_EVENTS)
+    versions = [(5.0, 6.0, "automatic", 2), (25.0, 5.5, "automatic", 1), (25.0, 4.0, "reviewed", 3), (25.0, 6.0, "deleted", 4)]
+    expected = [[("A", 2, "active")], [("B", 1, "active")], [("B", 1, "withdrawn")], [("B", 1, "withdrawn")]]
+    for i, ((lat, magnitude, status, day), alert) in enumerate(zip(versions, expected)):
+        row = {"event_id": "x", "latitude": lat, "longitude": 5.0, "magnitude": magnitude, "status": status,
+               "datetime": dt.datetime(2024, 1, 1), "updated": dt.datetime(2024, 1, day)}
+        spark.createDataFrame([tuple(row.get(c) for c in template.columns)], CATALOG_EVENTS).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "source"))
+        found = alerts.stream_quake_alerts(spark, str(tmp_path / "tables"), out_root=str(tmp_path / "out"),
+                                           source_dir=str(tmp_path / "source"), file_glob=None).collect()
+        assert [(r["country"], r["alerted_at"].day, r["state"]) for r in found] == alert, i
+
+
+def test_additions_are_merged_into_the_table_now_and_then(spark, sf01, duck01, tmp_path):
+    feed = spark.read.parquet(f"{sf01}/catalog_events.parquet")
+    current = CurrentEvents(spark, str(tmp_path / "state"))
+    for i in range(5):
+        current.add(feed.where(F.pmod(F.xxhash64("event_id", "updated"), F.lit(5)) == i).withColumn("_batch", F.lit(i)))
+    folders = {p.name.removesuffix("_added") for p in (tmp_path / "state").iterdir()}
+    assert len(folders) <= 2  # the table now, and the first additions
+    assert_same(current.read(), duck01, revisions.MERGE_REVISIONS_SQL)
+    assert current.versions().groupBy("event_id").count().where("count > 1").isEmpty()
+
+
 def test_single_pass_over_given_table(spark, sf01, duck01):
     assert_same(jobs.stream_ingest(spark, sf01), duck01, jobs.STREAM_INGEST_SQL)
 
@@ -106,5 +158,6 @@ def test_small_batches_merge_in_any_order(spark, sf01, tmp_path):
     # A restart changes nothing, and neither does the reverse order.
     assert sorted(map(str, revisions.merge_revisions(spark, f"{tmp_path}/few", f"{tmp_path}/state").collect())) == want
     for day in few.selectExpr("date(updated) AS day").distinct().orderBy(F.desc("day")).collect():
-        revisions.apply_batch(spark, f"{tmp_path}/reverse", few.where(F.to_date("updated") == day["day"]))
-    assert sorted(map(str, revisions.current_events(spark, f"{tmp_path}/reverse").collect())) == want
+        reverse = CurrentEvents(spark, f"{tmp_path}/reverse")
+        reverse.add(few.where(F.to_date("updated") == day["day"]).withColumn("_batch", F.lit(str(day["day"]))))
+    assert sorted(map(str, reverse.read().collect())) == want
