@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quakeframe.plans import common as catalog
 from quakeframe.plans import revisions
 from quakeframe.sinks.upserts import CurrentEvents
-from quakeframe.streaming import alerts, jobs
+from quakeframe.streaming import alerts, jobs, publishing
 from quakeframe.schemas import CATALOG_EVENTS
 from tests.compare import assert_same
 
@@ -161,3 +161,29 @@ def test_small_batches_merge_in_any_order(spark, sf01, tmp_path):
         reverse = CurrentEvents(spark, f"{tmp_path}/reverse")
         reverse.add(few.where(F.to_date("updated") == day["day"]).withColumn("_batch", F.lit(str(day["day"]))))
     assert sorted(map(str, reverse.read().collect())) == want
+
+
+def test_all_published_tables_show_the_same_deliveries(spark, sf01, duck01, tmp_path):
+    """Newest versions first, with a restart and repeated files: old versions must change nothing."""
+    staging, source, out = tmp_path / "staging", tmp_path / "source", str(tmp_path / "out")
+    staging.mkdir()
+    source.mkdir()
+    files = _split_deliveries(f"{sf01}/catalog_events.parquet", staging, "updated", 4)
+
+    def deliver(part, name):
+        pq.write_table(pq.read_table(files[part]), source / name)
+
+    def run():
+        return publishing.stream_refresh(spark, sf01, out, str(source), None, max_files_per_trigger=2)
+
+    deliver(3, "a.parquet")
+    deliver(1, "b.parquet")
+    run()
+    for part, name in [(0, "c.parquet"), (3, "d.parquet"), (2, "e.parquet")]:
+        deliver(part, name)
+    assert_same(run(), duck01, publishing.STREAM_REFRESH_SQL, rel=1e-7, abs_=1e-7)
+    publisher = publishing.LivePublisher(spark, out, spark.read.parquet(f"{sf01}/country_boxes.parquet"))
+    rows = publisher.read("eq_dataset").count()
+    assert rows > 0
+    for name in ("eq_daily", "eq_weekly", "eq_monthly"):
+        assert publisher.read(name).agg(F.sum("events_occ")).first()[0] == rows
