@@ -1,6 +1,8 @@
 """Near-duplicate embeddings through a flat neighbour graph.
 
-Every vector goes to the few clusters with the nearest centres, so the clusters overlap. In each cluster (a
+Every vector goes to the few clusters with the nearest centres, so the clusters overlap. There is a centre for every so
+many vectors. Once there are too many to compare each vector with, they are found in two steps: a vector is compared with
+the centres of regions first, and then with those inside its nearest regions. In each cluster (a
 shard), vectors are connected with near and with a few random others; robust pruning drops an edge if
 an edge already kept leads closer to its target. The shards' adjacency lists are united per vector.
 
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakeframe.llm.tables import corpus
@@ -28,10 +30,12 @@ from quakeframe.llm.vector_search import usable
 from quakeframe.operators.components import connected_components
 from quakeframe.session import materialize
 
-#: Centres are fitted on a sample of so many vectors, one for every so many vectors, up to a limit.
-FIT_VECTORS = 8192
+#: There is one centre for every so many vectors. Centres are fitted on a sample of so many vectors for each.
 SHARD_VECTORS = 1000
-MAX_CENTRES = 1024
+FIT_VECTORS = 8
+
+#: With more centres than this, vectors are first dealt out to so many regions, which have their own centres.
+REGIONS = 1024
 
 #: Larger shards are dealt out in parts of at most about this size.
 PART_VECTORS = 3000
@@ -139,7 +143,41 @@ def _smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def centres_for(n: int) -> int:
-    return min(MAX_CENTRES, max(1, -(-n // SHARD_VECTORS)))
+    return max(1, -(-n // SHARD_VECTORS))
+
+
+def split_regions(points: DataFrame, regions: DataFrame, n: int, overlap: int) -> DataFrame:
+    """Points (id, copies, vector) with ``shards``, their ``overlap`` nearest ones, given each point's regions.
+
+    Every region gets ``n`` centres. They are fitted on a bounded sample of it, and a large region is compared with them in parts.
+    """
+    order = Window.partitionBy("region").orderBy(F.xxhash64("id"), "id")
+    sample = regions.select("region", "vector", F.row_number().over(order).alias("nth")).where(F.col("nth") <= n * FIT_VECTORS)
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        centres = fit_centres(_matrix(group["vector"]), n)
+        return pd.DataFrame({"region": group["region"].iloc[0], "centre": range(len(centres)), "at": list(centres)})
+
+    fitted = materialize(sample.groupBy("region").applyInPandas(fit, "region int, centre int, at array<double>"), "centres")
+    parts = regions.groupBy("region").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts"))
+    dealt = regions.join(parts, "region").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    needed = fitted.join(parts.toDF("region", "n_parts"), "region").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+
+    def compare(group: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        if not len(group):
+            return pd.DataFrame({"id": [], "shard": [], "close": []})
+        close = _matrix(group["vector"]) @ _matrix(centres["at"]).T
+        nearest = np.argsort(-close, axis=1, kind="stable")[:, :overlap]
+        shard = group["region"].iloc[0] * n + centres["centre"].to_numpy()[nearest]
+        return pd.DataFrame({"id": group["id"].repeat(nearest.shape[1]), "shard": shard.ravel(),
+                             "close": np.take_along_axis(close, nearest, 1).ravel()})
+
+    keys = ["region", "part"]
+    near = dealt.groupBy(*keys).cogroup(needed.groupBy(*keys)).applyInPandas(compare, "id long, shard int, close double")
+    best = near.groupBy("id").agg(F.slice(F.array_sort(F.collect_list(F.struct(-F.col("close"), "shard"))), 1, overlap).alias("best"))
+    # Small regions may hold too few centres; -1 fills up the list.
+    filled = F.concat("best.shard", F.array_repeat(F.lit(-1), overlap - F.size("best")))
+    return points.join(best.select("id", filled.alias("shards")), "id")
 
 
 def shard_members(points: DataFrame, overlap: int) -> DataFrame:
@@ -148,21 +186,23 @@ def shard_members(points: DataFrame, overlap: int) -> DataFrame:
     ``shards`` lists them, the vector's home first. ``a`` and ``b`` name the pair of parts to search together; a shard of normal size has one part.
     """
     n = points.count()
-    sample = points.orderBy(F.xxhash64("id")).select("vector").limit(FIT_VECTORS).toPandas()["vector"]
+    regions = min(REGIONS, centres_for(n))
+    sample = points.orderBy(F.xxhash64("id")).select("vector").limit(REGIONS * FIT_VECTORS).toPandas()["vector"]
     sample = _matrix(sample) if n else np.ones((1, 1))
-    centres = fit_centres(sample, centres_for(n))
-    overlap = min(overlap, len(centres))
+    centres = fit_centres(sample, regions)
+    nearest_centres = min(overlap, len(centres))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 close = _matrix(batch["vector"]) @ centres.T
-                nearest = np.argsort(-close, axis=1, kind="stable")[:, :overlap]
-                out = batch.loc[batch.index.repeat(overlap)].reset_index(drop=True)
-                yield out.assign(shard=nearest.ravel(), shards=list(nearest.repeat(overlap, axis=0)))
+                yield batch.assign(shards=list(np.argsort(-close, axis=1, kind="stable")[:, :nearest_centres]))
 
-    schema = "id long, copies long, vector array<double>, shard int, shards array<int>"
-    members = materialize(points.mapInPandas(assign, schema), "shards")
+    assigned = points.mapInPandas(assign, "id long, copies long, vector array<double>, shards array<int>")
+    if centres_for(n) > regions:
+        in_regions = materialize(assigned.select("id", "vector", F.explode("shards").alias("region")), "regions")
+        assigned = split_regions(points, in_regions, -(-centres_for(n) // regions), overlap)
+    members = materialize(assigned.withColumn("shard", F.explode("shards")).where("shard >= 0"), "shards")
     parts = members.groupBy("shard").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts"))
     placed = members.join(F.broadcast(parts), "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     return placed.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(

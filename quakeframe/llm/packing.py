@@ -133,18 +133,18 @@ def slots(plan: list[tuple[int, tuple]]) -> pd.DataFrame:
 
 
 def numbered(pieces: DataFrame, n_blocks: int) -> DataFrame:
-    """Add ``rank``: 0, 1, ... among the pieces of equal length."""
-    keyed = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "start"), F.lit(n_blocks)))
+    """Add ``rank``: 0, 1, ... among the pieces of equal length, which are told apart by their ``row``."""
+    keyed = pieces.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)))
     sizes = keyed.groupBy("length", "block").count()
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    order = Window.partitionBy("length", "block").orderBy("doc_id", "piece")
+    order = Window.partitionBy("length", "block").orderBy("row")
     return keyed.withColumn("n", F.row_number().over(order) - 1).join(offsets, ["length", "block"]).withColumn(
         "rank", F.col("before") + F.col("n")).drop("block", "n", "before")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of at most ``capacity``."""
+    """Add ``sequence_id`` and ``offset`` to stored rows with a ``length`` of at most ``capacity`` and a unique ``row``."""
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     plan = slots(plan_sequences(counts, capacity))
     n_blocks = max(MIN_BLOCKS, sum(counts.values()) // BLOCK_PIECES)
@@ -175,8 +175,9 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer: str |
     null or empty text is one piece holding only the end token. Rows that repeat a document are
     packed as often as they occur. Other columns are ignored, and an empty table gives no rows.
     """
-    pieces = materialize(token_pieces(documents, tokenizer or default_tokenizer(), capacity), "pieces")
-    return pack_pieces(pieces, capacity)
+    pieces = token_pieces(documents, tokenizer or default_tokenizer(), capacity)
+    # Stored with the pieces, the number spreads repeated rows over many tasks and stays the same if a task runs again.
+    return pack_pieces(materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces"), capacity).drop("row")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,9 +40,13 @@ def test_missed_pairs_widen_the_search(spark, monkeypatch, dense):
     assert [rows[dense + i] for i in (0, 1, 2, 400, 401, 402, 3)] == [1] * 6 + [0]
 
 
-def test_links_are_found_whatever_the_graph_finds(spark, monkeypatch):
-    # Many shards and parts, and a search over the graph that finds nothing.
-    monkeypatch.setattr(embedding_duplicates, "links_in_range", lambda *_: (np.empty(0, int), np.empty(0, int)))
+@pytest.mark.parametrize("regions", [1024, 3])
+@pytest.mark.parametrize("graph", [True, False])
+def test_links_are_found_whatever_the_graph_finds(spark, monkeypatch, graph, regions):
+    # Many shards and parts, in one or several regions, and a search over the graph that may find nothing.
+    if not graph:
+        monkeypatch.setattr(embedding_duplicates, "links_in_range", lambda *_: (np.empty(0, int), np.empty(0, int)))
+    monkeypatch.setattr(embedding_duplicates, "REGIONS", regions)
     monkeypatch.setattr(embedding_duplicates, "SHARD_VECTORS", 60)
     monkeypatch.setattr(embedding_duplicates, "PART_VECTORS", 50)
     rng = np.random.default_rng(8)
