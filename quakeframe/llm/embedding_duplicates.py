@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakeframe.llm.tables import corpus
@@ -30,9 +30,10 @@ from quakeframe.llm.vector_search import usable
 from quakeframe.operators.components import connected_components
 from quakeframe.session import materialize
 
-#: There is one centre for every so many vectors. Centres are fitted on a sample of so many vectors for each.
+#: There is one centre for every so many vectors. Centres are fitted on a random sample of about so many vectors for each.
 SHARD_VECTORS = 1000
 FIT_VECTORS = 8
+MIN_FIT_VECTORS = 1024
 
 #: With more centres than this, vectors are first dealt out to so many regions, which have their own centres.
 REGIONS = 1024
@@ -142,6 +143,14 @@ def _smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def drawn(n: int, first: int, size: int) -> Column:
+    """Whether a vector, one of ``n``, is in a random sample of about ``size``; samples that start further on hold others.
+
+    Only the sample itself reaches the driver, whereas a sorted limit sends as many rows from every partition.
+    """
+    return F.pmod(F.xxhash64("id"), F.lit(max(n, 1))).between(first, first + size - 1)
+
+
 def centres_for(n: int) -> int:
     return max(1, -(-n // SHARD_VECTORS))
 
@@ -187,7 +196,7 @@ def shard_members(points: DataFrame, overlap: int) -> DataFrame:
     """
     n = points.count()
     regions = min(REGIONS, centres_for(n))
-    sample = points.orderBy(F.xxhash64("id")).select("vector").limit(REGIONS * FIT_VECTORS).toPandas()["vector"]
+    sample = points.where(drawn(n, 0, max(MIN_FIT_VECTORS, regions * FIT_VECTORS))).select("vector").toPandas()["vector"]
     sample = _matrix(sample) if n else np.ones((1, 1))
     centres = fit_centres(sample, regions)
     nearest_centres = min(overlap, len(centres))
@@ -298,15 +307,14 @@ def audit_recall(points: DataFrame, links: DataFrame, groups: DataFrame, min_cos
     members = groups.join(largest, "component", "left_semi").select("id")
     recalls = []
     for how, wanted in (("left_semi", 1), ("left_anti", LINKED_AUDITED)):
-        rest = points.join(members, "id", how).select("id", "vector", F.xxhash64("id").alias("order"))
-        total, linked, size = 0.0, 0, AUDITED
-        while linked < wanted:
-            sample = rest.orderBy("order").limit(size).toPandas()
-            if not len(sample):
-                break
-            hit, n = measure_recall(sample, points, links, min_cosine)
-            total, linked, size = total + hit, linked + n, min(2 * size, MAX_AUDITED)
-            rest = rest.where(F.col("order") > int(sample["order"].iloc[-1]))
+        rest = points.join(members, "id", how).select("id", "vector")
+        total, linked, first, size, n = 0.0, 0, 0, AUDITED, rest.count()
+        while linked < wanted and first < n:
+            sample = rest.where(drawn(n, first, size)).toPandas()
+            first, size = first + size, min(2 * size, MAX_AUDITED)
+            if len(sample):
+                hit, with_links = measure_recall(sample, points, links, min_cosine)
+                total, linked = total + hit, linked + with_links
         if linked:
             recalls.append(total / linked)
     return min(recalls, default=1.0)
