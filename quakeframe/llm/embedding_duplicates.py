@@ -342,7 +342,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_recall: fl
     search, overlap, exact = points.select("id", "copies", "vector"), OVERLAP, False
     while True:
         links = find_links(search, min_cosine, overlap, exact)
-        groups = connected_components(links.select(F.col("id").alias("src"), F.col("to").alias("dst"))).toDF("id", "component")
+        groups = connected_components(links.select(F.col("id").alias("src"), F.col("to").alias("dst")))
+        groups = materialize(groups.toDF("id", "component"), "groups")
         if exact and overlap >= centres_for(search.count()) or audit_recall(search, links, groups, min_cosine) >= min_recall:
             break
         exact, overlap = True, 2 * overlap if exact else overlap
