@@ -5,9 +5,9 @@ children around centres that lie far apart. For two nodes, centres and radii bou
 them. If the bound is below the worst k-th score in the query node, the pair of nodes is skipped whole;
 otherwise the wider node is opened, and two leaves are compared exactly.
 
-Stored vectors stay in their partitions. Queries come in blocks of bounded size, which each task holds with their
-tree, so the work is even however the vectors are grouped, and nothing is dropped. Each task returns the
-k best of its partition, and Spark ranks these.
+Queries are dealt into blocks and stored vectors into parts, both of bounded size. Spark brings every block together
+with every part; such a group builds both trees, searches them, and returns the k best of its part, and Spark ranks these.
+So no process holds more than one block and one part, and a lost executor costs only the groups that it held.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from quakeframe.llm.tables import corpus
 from quakeframe.session import materialize
 
-#: Queries searched per pass over the vectors, at most about twice as many (64 numbers each: 16 MB).
+#: Queries and stored vectors that one group searches, about (64 numbers each: 16 and 32 MB).
 BLOCK_QUERIES = 32_768
+PART_VECTORS = 65_536
 
 #: Scores with so many stored vectors give every query a first lower bound for its k-th score.
 FIRST_VECTORS = 4096
@@ -119,40 +120,46 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     ``vectors`` has vec_id and vector (numbers). Scores are inner products in double precision, exact for
     integers up to 2**53, and ties go to the smaller vec_id. Unusable vectors and null ids take no part,
-    shorter vectors count as filled up with zeros, and repeated rows count once.
+    shorter vectors count as filled up with zeros. Repeated rows count once; of different vectors with one id, the
+    smallest counts.
     """
-    rows = vectors.where(usable("vector") & F.col("vec_id").isNotNull()).select("vec_id", F.col("vector").cast("array<double>"))
-    queries = rows.where(is_query)
-    n_queries, width = queries.count(), rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    blocks = -(-n_queries // BLOCK_QUERIES)
-    first = rows.limit(FIRST_VECTORS).toPandas().drop_duplicates("vec_id")
-    first_ids, first_vectors = first["vec_id"].to_numpy("int64"), _matrix(first["vector"], width)
-    result = "query_id long, vec_id long, score double"
-    found = vectors.sparkSession.createDataFrame([], result)  # one block of queries is finished before the next one begins
-    for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas().drop_duplicates("vec_id")
+    named = vectors.where(usable("vector") & F.col("vec_id").isNotNull()).select("vec_id", F.col("vector").cast("array<double>"))
+    rows = materialize(named.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    n, n_queries, width = rows.agg(F.count("*"), F.count_if(is_query), F.max(F.size("vector"))).first()
+    blocks = max(1, -(-n_queries // BLOCK_QUERIES))
+    parts = max(-(-n // PART_VECTORS), 2 * vectors.sparkSession.sparkContext.defaultParallelism)
+    first = rows.limit(FIRST_VECTORS).toPandas()
+    first_ids, first_vectors = first["vec_id"].to_numpy("int64"), _matrix(first["vector"], width or 0)
+
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            start = BestScores(batch["vec_id"].to_numpy("int64"), _matrix(batch["vector"], width), np.full(len(batch), -np.inf), k)
+            for i in range(0, len(batch), LEAF):
+                start.compare(np.arange(i, min(i + LEAF, len(batch))), first_ids, first_vectors)
+            yield batch.assign(floor=start.scores[:, -1])
+
+    def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         ids, points = asked["vec_id"].to_numpy("int64"), _matrix(asked["vector"], width)
-        start = BestScores(ids, points, np.full(len(ids), -np.inf), k)
-        for i in range(0, len(ids), LEAF):
-            start.compare(np.arange(i, min(i + LEAF, len(ids))), first_ids, first_vectors)
-        held = vectors.sparkSession.sparkContext.broadcast((ids, points, start.scores[:, -1], cover_tree(points)))
-
-        def search(batches: Iterator[pd.DataFrame], held=held) -> Iterator[pd.DataFrame]:
-            query_ids, query_points, floor, tree = held.value
-            best = BestScores(query_ids, query_points, floor, k)
-            for batch in batches:
-                batch = batch[~batch["vec_id"].isin(best.found.ravel())].drop_duplicates("vec_id")
-                if len(batch):
-                    data = _matrix(batch["vector"], width)
-                    search_trees(tree, cover_tree(data), best, batch["vec_id"].to_numpy("int64"), data)
-            query, place = np.nonzero(best.scores > -np.inf)
-            yield pd.DataFrame({"query_id": query_ids[query], "vec_id": best.found[query, place], "score": best.scores[query, place]})
-
-        found = found.unionByName(materialize(rows.mapInPandas(search, result), "best-scores"))
-        held.destroy()
+        best = BestScores(ids, points, asked["floor"].to_numpy("float64"), k)
+        if len(asked) and len(stored):
+            data = _matrix(stored["vector"], width)
+            search_trees(cover_tree(points), cover_tree(data), best, stored["vec_id"].to_numpy("int64"), data)
+        query, place = np.nonzero(best.scores > -np.inf)
+        return pd.DataFrame({"query_id": ids[query], "vec_id": best.found[query, place], "score": best.scores[query, place]})
+
+    def dealt(count: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    asked = rows.where(is_query).mapInPandas(bound, "vec_id long, vector array<double>, floor double").select(
+        "*", dealt(blocks).alias("block"), each(parts).alias("part"))
+    stored = rows.select("*", dealt(parts).alias("part"), each(blocks).alias("block"))
+    found = asked.groupBy("block", "part").cogroup(stored.groupBy("block", "part")).applyInPandas(
+        search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

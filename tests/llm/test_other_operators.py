@@ -35,6 +35,17 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_is_the_same_over_many_blocks_and_parts(spark, monkeypatch):
+    good, _ = _vectors(spark, seed=2)
+    table = spark.createDataFrame([(i, np.floor(8 * v).tolist()) for i, v in enumerate(good)], "vec_id long, vector array<double>")
+    once = vector_search.top_k(table, F.col("vec_id") % 3 == 0, k=5).collect()
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 40)
+    monkeypatch.setattr(vector_search, "PART_VECTORS", 20)
+    monkeypatch.setattr(vector_search, "FIRST_VECTORS", 3)
+    assert sorted(vector_search.top_k(table, F.col("vec_id") % 3 == 0, k=5).collect()) == sorted(once)
+    assert len(once) == 5 * len(range(0, len(good), 3))
+
+
 def test_top_k_keeps_smaller_ids_among_equal_negative_scores(spark):
     # Made-up vectors whose scores are all the same large negative number.
     rows = [(0, [-4096.0, 0.0])] + [(i, [1.0, float(i % 3)]) for i in range(300, 0, -1)]
