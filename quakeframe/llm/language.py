@@ -28,6 +28,9 @@ FIT_TEXTS = 3000
 #: A text is ambiguous if the best language is less likely than this.
 CLEAR_SCORE = 0.6
 
+#: Texts whose n-gram counters are in memory at once.
+TEXTS_AT_ONCE = 256
+
 UNDETERMINED = "und"
 
 
@@ -124,9 +127,10 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         known = [i for i, t in enumerate(texts) if model and t is not None and any(map(str.isalpha, t))]
-        if known:
-            at, p = model.decode(np.stack([ngram_features(texts.iloc[i]) for i in known]))
-            names[known], scores[known] = np.array(model.languages, dtype=object)[at], p
+        for start in range(0, len(known), TEXTS_AT_ONCE):
+            part = known[start:start + TEXTS_AT_ONCE]
+            at, p = model.decode(np.stack([ngram_features(texts.iloc[i]) for i in part]))
+            names[part], scores[part] = np.array(model.languages, dtype=object)[at], p
         return pd.DataFrame({"lang_pred": names, "score": scores.clip(0, 1), "ambiguous": scores < CLEAR_SCORE})
 
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "ambiguous")]

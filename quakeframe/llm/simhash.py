@@ -13,6 +13,8 @@ of all segments inside them. Cells are joined by equality, and unrelated fingerp
 Large groups of close copies would give all their pairs in every cell. Therefore each cell's members are
 first linked with one of them only. The components of these links are known to belong together, and only
 pairs from different components are looked at after that, so no link between groups is lost.
+
+Every table here grows with the texts, so all joins are merge joins and none is broadcast by the driver.
 """
 
 from __future__ import annotations
@@ -106,19 +108,19 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     cells = prints.select("fp", F.explode(grid_cells(F.col("fp"), max_bits)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fp").alias("first"), F.max("fp").alias("last")).where("first != last")
-    members = materialize(cells.join(shared.select("cell", "first"), "cell"), "cells")
+    members = materialize(cells.join(shared.select("cell", "first").hint("merge"), "cell"), "cells")
 
     stars = members.where((F.col("fp") != F.col("first")) & (_differ("fp", "first") <= max_bits))
     stars = materialize(stars.select(F.col("fp").alias("src"), F.col("first").alias("dst")).distinct(), "stars")
     groups = connected_components(stars).toDF("fp", "part")
-    known = members.select("cell", "fp").join(groups, "fp", "left").select(
+    known = members.select("cell", "fp").join(groups.hint("merge"), "fp", "left").select(
         "cell", "fp", F.coalesce("part", "fp").alias("part"))
     known = materialize(known, "parts")
     mixed = known.groupBy("cell").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("cell")
-    open_cells = known.join(mixed, "cell")
+    open_cells = materialize(known.join(materialize(mixed, "mixed").hint("merge"), "cell"), "open-cells")
     left = open_cells.select("cell", F.col("fp").alias("a"), F.col("part").alias("src"), segment_counts(F.col("fp")).alias("ca"))
     right = open_cells.select("cell", F.col("fp").alias("b"), F.col("part").alias("dst"), segment_counts(F.col("fp")).alias("cb"))
-    near = left.join(right, "cell").where(
+    near = left.join(right.hint("merge"), "cell").where(
         (F.col("src") < F.col("dst")) & (_differ("ca", "cb") <= max_bits) & (_differ("a", "b") <= max_bits))
     return connected_components(stars.unionByName(near.select("src", "dst").distinct())).toDF("fp", "component")
 
@@ -133,10 +135,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     hashed = materialize(documents.select("doc_id", text_fingerprints("text", shingle_words).alias("fp")), "fingerprints")
     prints = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "prints")
     linked = linked_fingerprints(prints.select("fp"), max_bits)
-    groups = prints.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = groups.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    labels = groups.select("fp", "component").join(smallest, "component").select("fp", "component_id")
-    return hashed.join(labels, "fp").select(
+    groups = materialize(prints.join(linked.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp")), "groups")
+    smallest = materialize(groups.groupBy("component").agg(F.min("first_doc").alias("component_id")), "smallest")
+    labels = materialize(groups.join(smallest.hint("merge"), "component").select("fp", "component_id"), "labels")
+    return hashed.join(labels.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -153,9 +155,9 @@ def one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int =
         F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content.alias("content")).alias("rank"),
         text_fingerprints("text", shingle_words).alias("fp")), "rows")
     prints = materialize(rows.groupBy("fp").agg(F.min(F.struct("rank", "row")).alias("first")), "prints")
-    groups = prints.join(linked_fingerprints(prints.select("fp"), max_bits), "fp", "left")
+    groups = prints.join(linked_fingerprints(prints.select("fp"), max_bits).hint("merge"), "fp", "left")
     kept = groups.groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ itself, and then replaces both ends of every edge by what they point at. Only th
 the graph, so it shrinks by a constant share per pass, also on long chains, and the passes end when
 no edge is left. The labels are then read back through the saved pointers, smallest graph first.
 Hub nodes are no problem: their edges are reduced by a partial aggregation, and the joins are plain
-equi-joins, whose hot keys adaptive execution splits. Each pass is written to the shared folder, so
-lineage stays short.
+equi-joins, whose hot keys adaptive execution splits. Each pass is written to the shared folder, on
+the way back too, so every plan holds two joins at most. All joins are merge joins: a broadcast would
+bring the graph together in the driver's memory.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("src").alias("node"), F.least("first", ranked("src"))["node"].alias("to")), "pointers")
         passes.append(points)
         edges = materialize(
-            edges.join(points.toDF("src", "a"), "src").join(points.toDF("dst", "b"), "dst").where("a != b")
+            edges.join(points.toDF("src", "a").hint("merge"), "src").join(points.toDF("dst", "b").hint("merge"), "dst").where("a != b")
             .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "edges")
     roots = passes.pop().toDF("node", "root")
     for points in reversed(passes):
-        roots = points.join(roots.toDF("to", "root"), "to", "left").select("node", F.coalesce("root", "to").alias("root"))
-    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return roots.join(smallest, "root").select("node", "component")
+        found = points.join(roots.toDF("to", "root").hint("merge"), "to", "left")
+        roots = materialize(found.select("node", F.coalesce("root", "to").alias("root")), "roots")
+    smallest = materialize(roots.groupBy("root").agg(F.min("node").alias("component")), "smallest")
+    return materialize(roots.join(smallest.hint("merge"), "root").select("node", "component"), "components")

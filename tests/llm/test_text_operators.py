@@ -146,6 +146,24 @@ def test_simhash_groups_equal_brute_force(spark, documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
+def test_simhash_groups_are_joined_without_a_broadcast(spark):
+    texts = spark.range(50).selectExpr("id AS doc_id", "concat('some words of text number ', id % 10) AS text")
+    for found in (simhash.near_duplicates(texts), simhash.one_per_group(texts)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_languages_are_told_for_a_few_texts_at_a_time(spark):
+    class Model:
+        languages = ["en"]
+
+        def decode(self, features):
+            assert len(features) <= 256
+            return np.zeros(len(features), dtype=int), np.ones(len(features))
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    assert language.identify(texts, Model()).where("lang_pred = 'en' AND score = 1").count() == 3000
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf01, documents):
     found = language.document_languages(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0]

@@ -19,3 +19,10 @@ def test_chain_star_loop_and_null_ends(spark):
 
 def test_no_edges(spark):
     assert _labels(spark, []) == {}
+
+
+def test_labels_are_saved_and_nothing_is_broadcast(spark):
+    got = connected_components(spark.range(300).selectExpr("id AS src", "id + 1 AS dst"))
+    assert got.where("component = 0").count() == 301
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
