@@ -6,29 +6,24 @@ every event, with one row per cube and eighth. Only events that are still open l
 
 - for a stronger one, those that are themselves the strongest of their cube for most of the period, so there are few;
 - for a damaging one, all that are left, but they meet damaging events only, and those are rare.
+
+They meet in blocks of many cubes. An event is sent only to the blocks within its reach, as a number with its place,
+time and magnitude.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakeframe.functions.geo import great_circle_km
-from quakeframe.operators.sequences import with_cells
+from quakeframe.operators.sequences import cell_reach, in_blocks, with_cells
 from quakeframe.session import materialize
 
 _CUBE = ["cx", "cy", "cz"]
-_BLOCK = ["bx", "by", "bz", "bt"]
-
 
-def _around(events: DataFrame, later: int) -> DataFrame:
-    """Each event once per neighbouring block, in its own period and the next (``later`` 1) or the one before (-1)."""
-    steps = [(*s, t) for s in itertools.product((-1, 0, 1), repeat=3) for t in (0, later)]
-    step = F.explode(F.array(*[F.array(*[F.lit(v) for v in s]) for s in steps]))
-    moved = {b: F.col(b) + F.col("_step")[i] for i, b in enumerate(_BLOCK)}
-    return events.withColumn("_step", step).withColumns(moved).drop("_step")
+#: Cubes and eighths of a period along each side of a block.
+_BLOCK = [12, 12, 12, 16]
 
 
 def strong_followers(events: DataFrame, days: int = 7, km: float = 50.0, floor: float = 5.5) -> DataFrame:
@@ -38,28 +33,33 @@ def strong_followers(events: DataFrame, days: int = 7, km: float = 50.0, floor:
     event_id, datetime, latitude, longitude and magnitude, none of them missing.
     """
     about = ["event_id", "latitude", "longitude", "magnitude"]
-    # Cubes of two by two by two are wider than ``km``, so followers lie in neighbouring ones.
-    points = with_cells(events.select(*about, "datetime"), km, days / 8).withColumns({
-        "t": F.unix_micros(F.col("datetime").cast("timestamp")),
-        **{b: F.floor(F.col(c) / n) for b, c, n in zip(_BLOCK, [*_CUBE, "ct"], (2, 2, 2, 8))}})
+    points = materialize(with_cells(events.select(*about, "datetime"), km, days / 8).select(
+        *about, *_CUBE, "ct", F.unix_micros(F.col("datetime").cast("timestamp")).alias("t")), "events")
     after = Window.partitionBy(*_CUBE).orderBy("ct").rangeBetween(1, 7)
     peaks = points.groupBy(*_CUBE, "ct").agg(F.max("magnitude").alias("peak")).select(
         *_CUBE, "ct", F.coalesce(F.max("peak").over(after), F.lit(float("-inf"))).alias("peak"))
     settled = materialize(points.join(peaks, [*_CUBE, "ct"]).select(
-        *about, "t", *_BLOCK, (F.col("peak") > F.col("magnitude")).alias("stronger"), (F.col("peak") >= floor).alias("damaging")), "followers")
+        F.monotonically_increasing_id().alias("id"), *about, "t", *_CUBE, "ct",
+        (F.col("peak") > F.col("magnitude")).alias("stronger"), (F.col("peak") >= floor).alias("damaging")), "followers")
+
+    def blocks(a: DataFrame, before: int = 0, after: int = 0, reach: int = 0) -> DataFrame:
+        """Events with their block, or all blocks within ``reach`` cubes and so many eighths before and after."""
+        placed = in_blocks(a, [*_CUBE, "ct"], _BLOCK, [reach] * 3 + [before], [reach] * 3 + [after])
+        return placed.select("id", "latitude", "longitude", "magnitude", "t", "block")
 
     def followed(a: DataFrame, b: DataFrame, stronger: bool) -> DataFrame:
         """Rows of ``a`` that a row of ``b`` in the same block follows."""
-        match = " AND ".join(f"a.{k} = b.{k}" for k in _BLOCK) + f" AND b.t > a.t AND b.t <= a.t + {days * 86_400_000_000}"
+        match = f"a.block = b.block AND b.t > a.t AND b.t <= a.t + {days * 86_400_000_000}"
         near = great_circle_km("a.latitude", "a.longitude", "b.latitude", "b.longitude") <= km
-        found = F.expr(match) & near & (F.col("b.magnitude") > F.col("a.magnitude") if stronger else F.lit(True))
+        found = F.expr(match) & (F.col("b.magnitude") > F.col("a.magnitude") if stronger else F.lit(True)) & near
         return a.alias("a").join(b.alias("b"), found, "left_semi")
 
-    single = settled.select(*about, "t", *_BLOCK)
-    stronger = followed(_around(settled.filter("NOT stronger"), 1), single, True)
-    damaging = followed(settled.filter("NOT damaging"), _around(single.filter(F.col("magnitude") >= floor), -1), False)
+    reach = cell_reach(km)
+    stronger = followed(blocks(settled.filter("NOT stronger"), after=8, reach=reach), blocks(settled), True)
+    strong = settled.filter(F.col("magnitude") >= floor)
+    damaging = followed(blocks(settled.filter("NOT damaging")), blocks(strong, before=8, reach=reach), False)
     yes, no = F.lit(True), F.lit(False)
-    found = (settled.select(*about, "stronger", "damaging")
-             .union(stronger.select(*about, yes, no)).union(damaging.select(*about, no, yes)))
-    return found.groupBy(*about).agg(F.bool_or("stronger").alias("stronger"), F.bool_or("damaging").alias("damaging"))
-
+    found = stronger.select("id", yes.alias("s"), no.alias("d")).union(damaging.select("id", no, yes))
+    found = found.groupBy("id").agg(F.bool_or("s").alias("s"), F.bool_or("d").alias("d"))
+    return settled.join(found, "id", "left").select(*about, *[
+        (F.col(c) | F.coalesce(f, F.lit(False))).alias(c) for c, f in (("stronger", "s"), ("damaging", "d"))])

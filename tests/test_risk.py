@@ -75,3 +75,15 @@ def test_forecast_knows_the_season_and_no_later_counts(spark):
     found = forecast(5)
     assert found == forecast(5000) and len(found) == 24
     assert found["A", 7] > 1.5 * found["A", 8] and found["none", 7] == 0
+
+
+def test_events_are_sent_to_few_blocks(spark):
+    from quakeframe.operators.followers import _BLOCK
+    from quakeframe.operators.sequences import cell_reach, in_blocks, with_cells
+
+    events = spark.range(4000).selectExpr(
+        "id", "rand(1) * 160 - 80 AS latitude", "rand(2) * 360 - 180 AS longitude",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id * 3600) AS datetime")
+    reach = cell_reach(50.0)
+    sent = in_blocks(with_cells(events, 50.0, 7 / 8), ["cx", "cy", "cz", "ct"], _BLOCK, [reach] * 3 + [0], [reach] * 3 + [8])
+    assert 4000 < sent.count() < 5 * 4000
