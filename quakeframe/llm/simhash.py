@@ -11,8 +11,9 @@ agree in at least three whole blocks, so they share a grid cell: a choice of thr
 of all segments inside them. Cells are joined by equality, and unrelated fingerprints seldom share one.
 
 Large groups of close copies would give all their pairs in every cell. Therefore each cell's members are
-first linked with one of them only. The components of these links are known to belong together, and only
-pairs from different components are looked at after that, so no link between groups is lost.
+first linked with one of them only. The components of these links are known to belong together. After that,
+only members outside the component of their cell's first one are compared with the others, so no link
+between groups is lost.
 
 Every table here grows with the texts, so all joins are merge joins and none is broadcast by the driver.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakeframe.llm.tables import corpus
-from quakeframe.operators.components import connected_components
+from quakeframe.operators.components import component_roots
 from quakeframe.session import materialize
 
 SEED = 42
@@ -111,18 +112,16 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     members = materialize(cells.join(shared.select("cell", "first").hint("merge"), "cell"), "cells")
 
     stars = members.where((F.col("fp") != F.col("first")) & (_differ("fp", "first") <= max_bits))
-    stars = materialize(stars.select(F.col("fp").alias("src"), F.col("first").alias("dst")).distinct(), "stars")
-    groups = connected_components(stars).toDF("fp", "part")
-    known = members.select("cell", "fp").join(groups.hint("merge"), "fp", "left").select(
-        "cell", "fp", F.coalesce("part", "fp").alias("part"))
-    known = materialize(known, "parts")
-    mixed = known.groupBy("cell").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("cell")
-    open_cells = materialize(known.join(materialize(mixed, "mixed").hint("merge"), "cell"), "open-cells")
-    left = open_cells.select("cell", F.col("fp").alias("a"), F.col("part").alias("src"), segment_counts(F.col("fp")).alias("ca"))
-    right = open_cells.select("cell", F.col("fp").alias("b"), F.col("part").alias("dst"), segment_counts(F.col("fp")).alias("cb"))
-    near = left.join(right.hint("merge"), "cell").where(
-        (F.col("src") < F.col("dst")) & (_differ("ca", "cb") <= max_bits) & (_differ("a", "b") <= max_bits))
-    return connected_components(stars.unionByName(near.select("src", "dst").distinct())).toDF("fp", "component")
+    parts = component_roots(stars.select(F.col("fp").alias("src"), F.col("first").alias("dst")))
+    known = members.join(parts.toDF("fp", "part").hint("merge"), "fp", "left").join(
+        parts.toDF("first", "first_part").hint("merge"), "first", "left")
+    known = materialize(known.select("cell", "fp", F.coalesce("part", "fp").alias("part"),
+                                     F.coalesce("first_part", "first").alias("first_part")), "parts")
+    strays = known.where("part != first_part").select("cell", F.col("fp").alias("a"), F.col("part").alias("src"))
+    others = known.select("cell", F.col("fp").alias("b"), F.col("part").alias("dst"))
+    near = strays.join(others.hint("merge"), "cell").where((F.col("src") != F.col("dst")) & (_differ("a", "b") <= max_bits))
+    links = near.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return component_roots(parts.toDF("src", "dst").unionByName(links)).toDF("fp", "component")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -135,9 +134,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     hashed = materialize(documents.select("doc_id", text_fingerprints("text", shingle_words).alias("fp")), "fingerprints")
     prints = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "prints")
     linked = linked_fingerprints(prints.select("fp"), max_bits)
-    groups = materialize(prints.join(linked.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp")), "groups")
-    smallest = materialize(groups.groupBy("component").agg(F.min("first_doc").alias("component_id")), "smallest")
-    labels = materialize(groups.join(smallest.hint("merge"), "component").select("fp", "component_id"), "labels")
+    smallest = materialize(linked.join(prints.hint("merge"), "fp").groupBy("component").agg(
+        F.min("first_doc").alias("component_id")), "smallest")
+    groups = linked.join(smallest.hint("merge"), "component").select("fp", "component_id")
+    labels = materialize(prints.join(groups.hint("merge"), "fp", "left").select(
+        "fp", F.coalesce("component_id", "first_doc").alias("component_id")), "labels")
     return hashed.join(labels.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

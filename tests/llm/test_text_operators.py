@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 from quakeframe.llm import language, licenses, mixing, packing, personal_data, simhash
 from quakeframe.llm.tokens import TextEncoder, default_tokenizer
+from quakeframe.operators import components
+from quakeframe.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, rank string, length string, block string"
 
@@ -152,6 +154,18 @@ def test_simhash_groups_are_joined_without_a_broadcast(spark):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_simhash_links_are_found_in_few_jobs(spark, monkeypatch):
+    written = []
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "materialize", lambda df, job: written.append(job) or materialize(df, job))
+    # Made-up fingerprints: 60 groups of a random one and all that differ from it in one bit.
+    prints = spark.range(60).selectExpr("xxhash64(id) AS a").selectExpr("a", "explode(sequence(0, 63)) AS bit").selectExpr(
+        "a ^ shiftleft(1L, bit) AS fp")
+    found = simhash.linked_fingerprints(prints, 4)
+    assert found.count() == 60 * 64 and found.select("component").distinct().count() == 60
+    assert len(written) <= 16
+
+
 def test_languages_are_told_for_a_few_texts_at_a_time(spark):
     class Model:
         languages = ["en"]

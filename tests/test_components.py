@@ -1,6 +1,8 @@
 """Connected components against hand-made graphs."""
 
+from quakeframe.operators import components
 from quakeframe.operators.components import connected_components
+from quakeframe.session import materialize
 
 
 def _labels(spark, edges):
@@ -26,3 +28,11 @@ def test_labels_are_saved_and_nothing_is_broadcast(spark):
     assert got.where("component = 0").count() == 301
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_a_hub_and_its_neighbours_meet_in_one_pass(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, job: written.append(job) or materialize(df, job))
+    hub = connected_components(spark.range(3000).selectExpr("id AS src", "5000L AS dst"))
+    assert hub.where("component = 0").count() == 3001
+    assert written.count("pointers") == 1
