@@ -87,15 +87,21 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def grid_cells(fp: F.Column, max_bits: int) -> F.Column:
-    """One cell for every choice of blocks in which a fingerprint within ``max_bits`` may agree."""
+def grid_cells(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, cell): one cell for every choice of blocks in which a fingerprint within ``max_bits`` may agree.
+
+    The choices are exploded as a constant array of bit masks, so that the plan holds the hash once and not
+    once for each choice: the driver keeps and compiles every plan.
+    """
     n = max_bits + AGREEING_BLOCKS
     edges = [round(i * SEGMENTS / n) for i in range(n + 1)]
     blocks = [((1 << 2 * b) - (1 << 2 * a), (1 << 2 * b) - (1 << 2 * a + 2)) for a, b in zip(edges, edges[1:])]
-    even, odd = segment_counts(fp), segment_counts(shifted(fp))
-    return F.array(*[F.xxhash64(F.lit(i), even.bitwiseAND(F.lit(_signed(sum(m for m, _ in chosen)))),
-                                odd.bitwiseAND(F.lit(_signed(sum(m for _, m in chosen)))))
-                     for i, chosen in enumerate(combinations(blocks, AGREEING_BLOCKS))])
+    choices = F.array(*[F.struct(F.lit(i).alias("number"), F.lit(_signed(sum(m for m, _ in chosen))).cast("long").alias("even"),
+                                 F.lit(_signed(sum(m for _, m in chosen))).cast("long").alias("odd"))
+                        for i, chosen in enumerate(combinations(blocks, AGREEING_BLOCKS))])
+    counted = prints.select("fp", segment_counts(F.col("fp")).alias("even"), segment_counts(shifted(F.col("fp"))).alias("odd"))
+    return counted.select("*", F.explode(choices).alias("mask")).select("fp", F.xxhash64(
+        "mask.number", F.col("even").bitwiseAND(F.col("mask.even")), F.col("odd").bitwiseAND(F.col("mask.odd"))).alias("cell"))
 
 
 def _differ(a: str, b: str) -> F.Column:
@@ -107,7 +113,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``component`` is one of the group's fingerprints. Fingerprints without a link are left out.
     """
-    cells = prints.select("fp", F.explode(grid_cells(F.col("fp"), max_bits)).alias("cell"))
+    cells = grid_cells(prints, max_bits)
     shared = cells.groupBy("cell").agg(F.min("fp").alias("first"), F.max("fp").alias("last")).where("first != last")
     members = materialize(cells.join(shared.select("cell", "first").hint("merge"), "cell"), "cells")
 

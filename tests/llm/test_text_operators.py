@@ -154,6 +154,13 @@ def test_simhash_groups_are_joined_without_a_broadcast(spark):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_simhash_cells_are_planned_once_for_all_choices(spark):
+    prints = spark.range(100).selectExpr("xxhash64(id) AS fp")
+    cells = simhash.grid_cells(prints, 4)
+    assert cells.distinct().count() == 35 * 100
+    assert cells._jdf.queryExecution().executedPlan().toString().count("xxhash64") <= 2
+
+
 def test_simhash_links_are_found_in_few_jobs(spark, monkeypatch):
     written = []
     for module in (components, simhash):
